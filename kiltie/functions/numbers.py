@@ -1,0 +1,30 @@
+"""Conversions for numbers whose JSON wire type varies.
+
+Payload fields that may arrive as a JSON number or as a string are read as text
+(Spark keeps a number's literal text when the field is declared as a string) and
+converted here, so one bad value costs that value, not the row or the page.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_WHOLE = r"^-?[0-9]+(\.0+)?$"
+
+
+def whole_number(raw: Column) -> Column:
+    """A whole number written as digits, optionally with a zero fraction; else NULL."""
+    digits = F.regexp_extract(raw, r"^(-?[0-9]+)(\.0+)?$", 1)
+    return F.when(raw.rlike(_WHOLE), digits.try_cast("bigint"))
+
+
+def truncated_number(raw: Column) -> Column:
+    """Any decimal number, truncated toward zero; NULL when it is not a finite number."""
+    as_double = raw.try_cast("double")
+    return F.when(~F.isnan(as_double), as_double.try_cast("bigint"))
+
+
+def digit_integer(raw: Column) -> Column:
+    """An integer written as digits (a JSON integer or a digit string); else NULL."""
+    return F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("bigint"))
