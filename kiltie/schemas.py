@@ -71,6 +71,9 @@ TABLES = {
     "products": PRODUCTS,
 }
 
+# The tables the ingest jobs load, in load order.
+STORED = ["submissions", "medias", "albums", "images", "searches", "products"]
+
 # Columns a stored row may not leave NULL (besides the audit columns the loader stamps).
 REQUIRED = {
     "submissions": ["id", "title", "author_fullname", "author", "subreddit", "permalink",

@@ -22,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -78,3 +79,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` reliably so later stages and retries do not recompute it."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by local Python workers, once per session.
+
+    Python UDFs are resolved by module name in the workers. A cluster installs
+    the package on its executors (or passes it with --py-files); a local session
+    started from a script elsewhere may not have it on the workers' path, so it
+    is zipped and added to the session's Python files.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or getattr(sc, "_kiltie_shipped", False):
+        return
+    import zipfile
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="kiltie-pyfiles-"), "kiltie.zip")
+    with zipfile.ZipFile(target, "w") as archive:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(target)
+    sc._kiltie_shipped = True

@@ -37,14 +37,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Store:
     """The tables of one store: `base` is read-only, `root` takes appends."""
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None,
+                 base_tables: tuple[str, ...] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
+        self.base_tables = base_tables
+
+    def own_table(self, name: str) -> DataFrame:
+        """Only the rows appended to this store's own folder."""
+        return read_table(self.spark, self.root, name)
 
     def table(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.root, name)
-        if self.base:
+        df = self.own_table(name)
+        if self.base and (self.base_tables is None or name in self.base_tables):
             df = read_table(self.spark, self.base, name).unionByName(df)
         return df
 
