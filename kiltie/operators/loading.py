@@ -53,7 +53,9 @@ def first_wins(stored: DataFrame, incoming: DataFrame, keys: list[str], required
 
     accepted_parts = []
     candidates = cut_lineage(candidates)
-    while not candidates.isEmpty():
+    # With one key the first round decides every candidate.
+    rounds_left = 1 if len(keys) == 1 else None
+    while rounds_left != 0 and not candidates.isEmpty():
         firsts = candidates
         for key in keys:
             first = candidates.groupBy(key).agg(F.min(order).alias(f"_first_{key}"))
@@ -61,6 +63,9 @@ def first_wins(stored: DataFrame, incoming: DataFrame, keys: list[str], required
         won = reduce(lambda a, b: a & b, [F.col(order) == F.col(f"_first_{k}") for k in keys])
         accepted = cut_lineage(firsts.where(won).select(*columns))
         accepted_parts.append(accepted)
+        if rounds_left is not None:
+            rounds_left -= 1
+            continue
         for key in keys:
             candidates = candidates.join(accepted.select(key), key, "left_anti")
         candidates = cut_lineage(candidates)

@@ -23,7 +23,7 @@ from kiltie.operators.loading import first_wins, missing_required
 from kiltie.plans.numbering import number_rows
 from kiltie.session import cut_lineage
 from kiltie.sources import records as R
-from kiltie.sources.responses import listing_pages, response_outcomes, search_pages
+from kiltie.sources.responses import image_payloads, listing_pages, search_pages
 from kiltie.store import Store
 
 SUBMISSION_FIELDS = [f.name for f in schemas.SUBMISSION_COLUMNS.fields]
@@ -93,9 +93,9 @@ def ingest_body_links(store: Store, submissions: DataFrame | None = None) -> Dat
     return new_medias.select(*MEDIA_FIELDS)
 
 
-def _blocked_media(medias: DataFrame, images: DataFrame, responses: DataFrame) -> DataFrame:
+def _blocked_media(medias: DataFrame, images: DataFrame, responses: DataFrame,
+                   labels: DataFrame) -> DataFrame:
     """Media ids that must stay pending: a needed response is fatal, throttled or missing."""
-    labels = response_outcomes(responses).select("run_id", "seq", "outcome")
     picked = R.picked_responses(responses, "album", "image_meta", "image_bytes") \
         .select("kind", "url", "run_id", "seq").join(labels, ["run_id", "seq"])
     work = media_requests(medias, images)
@@ -105,7 +105,7 @@ def _blocked_media(medias: DataFrame, images: DataFrame, responses: DataFrame) -
         .select("media_id", F.lit("image_meta").alias("kind"), F.col("api_url").alias("url"))
     bytes_need = work.where(F.col("route").isin("image", "bytes")) \
         .select("media_id", F.lit("image_bytes").alias("kind"), F.col("bytes_url").alias("url"))
-    listed = R.album_images(medias, images, responses) \
+    listed = R.album_images(medias, images, responses, labels) \
         .select("media_id", F.lit("image_bytes").alias("kind"), "url")
     needs = album_need.unionByName(meta_need).unionByName(bytes_need).unionByName(listed)
     checked = needs.join(picked, ["kind", "url"], "left")
@@ -114,23 +114,31 @@ def _blocked_media(medias: DataFrame, images: DataFrame, responses: DataFrame) -
 
 
 def ingest_media(store: Store, responses: DataFrame) -> DataFrame:
-    """Pending media links into albums, then images; unresolved media stay pending."""
+    """Pending media links into albums, then images; unresolved media stay pending.
+
+    Image rows are deduplicated on their metadata; the downloaded bytes are
+    joined to the accepted rows only, so no image payload passes through the
+    first-wins shuffles.
+    """
     medias, images, albums = store.table("medias"), store.table("images"), store.table("albums")
-    blocked = cut_lineage(_blocked_media(medias, images, responses))
-    album_rows = R.album_records(medias, images, responses).join(blocked, "media_id", "left_anti") \
-        .withColumn("ingest_ord", _ord(0, "media_id", 0))
+    labels = cut_lineage(R.outcome_labels(responses))
+    blocked = cut_lineage(_blocked_media(medias, images, responses, labels))
+    album_rows = R.album_records(medias, images, responses, labels) \
+        .join(blocked, "media_id", "left_anti").withColumn("ingest_ord", _ord(0, "media_id", 0))
     new_albums, _ = first_wins(albums, album_rows, ["id"], schemas.REQUIRED["albums"])
     new_albums = cut_lineage(new_albums)
 
-    in_albums = R.album_images(medias, images, responses) \
+    in_albums = R.album_images(medias, images, responses, labels) \
         .withColumn("ingest_ord", _ord(0, "media_id", "position"))
-    standalone = R.standalone_images(medias, images, responses) \
+    standalone = R.standalone_images(medias, images, responses, labels) \
         .withColumn("ingest_ord", _ord(1, "media_id", 0))
-    image_rows = (in_albums.select(*IMAGE_FIELDS, "ingest_ord")
-                  .unionByName(standalone.select(*IMAGE_FIELDS, "ingest_ord"))
+    metadata = [c for c in IMAGE_FIELDS if c != "img"]
+    image_rows = (in_albums.select(*metadata, "ingest_ord")
+                  .unionByName(standalone.select(*metadata, "ingest_ord"))
                   .join(blocked, "media_id", "left_anti"))
-    new_images, _ = first_wins(images.select("id"), image_rows, ["id"], schemas.REQUIRED["images"])
-    new_images = cut_lineage(new_images)
+    accepted, _ = first_wins(images.select("id"), image_rows, ["id"], schemas.REQUIRED["images"])
+    payloads = image_payloads(responses).select("url", "img")
+    new_images = cut_lineage(accepted.join(payloads, "url", "left"))
     store.append("albums", _stamp(new_albums))
     store.append("images", _stamp(new_images))
     return new_images.select(*IMAGE_FIELDS)

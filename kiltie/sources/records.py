@@ -101,31 +101,39 @@ def search_results(responses: DataFrame) -> DataFrame:
         "search_query")
 
 
-def _labelled(responses: DataFrame, kind: str) -> DataFrame:
+def outcome_labels(responses: DataFrame) -> DataFrame:
+    """(run_id, seq, outcome) of every exchange; jobs compute it once and share it."""
+    return response_outcomes(responses).select("run_id", "seq", "outcome")
+
+
+def _labelled(responses: DataFrame, kind: str, labels: DataFrame | None = None) -> DataFrame:
     """The picked response of each URL of `kind`, with its outcome label."""
-    labels = response_outcomes(responses).select("run_id", "seq", "outcome")
+    labels = labels if labels is not None else outcome_labels(responses)
     return picked_responses(responses, kind).join(labels, ["run_id", "seq"])
 
 
-def _resolved_albums(medias: DataFrame, images: DataFrame, responses: DataFrame) -> DataFrame:
+def _resolved_albums(medias: DataFrame, images: DataFrame, responses: DataFrame,
+                     labels: DataFrame | None = None) -> DataFrame:
     work = media_requests(medias, images).where(F.col("route") == "album") \
         .select("media_id", F.col("api_url").alias("url"))
-    picked = _labelled(responses, "album").where(F.col("outcome").isin(*USABLE_METADATA)) \
+    picked = _labelled(responses, "album", labels).where(F.col("outcome").isin(*USABLE_METADATA)) \
         .select("url", J.parse(F.col("body")).alias("_v"))
     return work.join(picked, "url").where(J.has_object(F.col("_v"), "$.data"))
 
 
-def album_records(medias: DataFrame, images: DataFrame, responses: DataFrame) -> DataFrame:
+def album_records(medias: DataFrame, images: DataFrame, responses: DataFrame,
+                  labels: DataFrame | None = None) -> DataFrame:
     """One album per pending album link whose album lookup succeeded."""
     v = F.col("_v")
-    return _resolved_albums(medias, images, responses).select(
+    return _resolved_albums(medias, images, responses, labels).select(
         "media_id", *_image_fields(v, "$.data"), J.text(v, "$.data.link").alias("url"),
         J.whole_number(v, "$.data.views").alias("views"))
 
 
-def album_images(medias: DataFrame, images: DataFrame, responses: DataFrame) -> DataFrame:
+def album_images(medias: DataFrame, images: DataFrame, responses: DataFrame,
+                 labels: DataFrame | None = None) -> DataFrame:
     """One image per element of each resolved album, with its download's type and bytes."""
-    albums = _resolved_albums(medias, images, responses).select(
+    albums = _resolved_albums(medias, images, responses, labels).select(
         "media_id", J.text(F.col("_v"), "$.data.id").alias("album_id"),
         J.items(F.col("_v"), "$.data.images").alias("_images"))
     listed = albums.select("media_id", "album_id",
@@ -143,17 +151,18 @@ def album_images(medias: DataFrame, images: DataFrame, responses: DataFrame) ->
         F.coalesce("_fetched", F.lit(False)).alias("has_download"))
 
 
-def standalone_images(medias: DataFrame, images: DataFrame, responses: DataFrame) -> DataFrame:
+def standalone_images(medias: DataFrame, images: DataFrame, responses: DataFrame,
+                      labels: DataFrame | None = None) -> DataFrame:
     """One image per pending non-album link: its id from the link, overlaid by metadata.
 
     `has_response` is false when a needed response is not captured yet, or one is
     fatal or throttled; such a media stays pending in the loader.
     """
     work = media_requests(medias, images).where(F.col("route").isin("image", "bytes"))
-    meta = _labelled(responses, "image_meta").select(
+    labels = labels if labels is not None else outcome_labels(responses)
+    meta = _labelled(responses, "image_meta", labels).select(
         F.col("url").alias("api_url"), F.col("outcome").alias("_meta_outcome"),
         J.parse(F.col("body")).alias("_v"))
-    labels = response_outcomes(responses).select("run_id", "seq", "outcome")
     downloads = picked_responses(responses, "image_bytes").select("run_id", "seq", "url") \
         .join(labels, ["run_id", "seq"]) \
         .select(F.col("url").alias("bytes_url"), F.col("outcome").alias("_bytes_outcome"))
@@ -191,12 +200,13 @@ def product_descriptions(responses: DataFrame) -> DataFrame:
                        brand_fragment(F.col("_html"), F.col("_brand")).alias("description"))
 
 
-def product_rows(searches: DataFrame, products: DataFrame, responses: DataFrame) -> DataFrame:
+def product_rows(searches: DataFrame, products: DataFrame, responses: DataFrame,
+                 labels: DataFrame | None = None) -> DataFrame:
     """Product records with the (run_id, seq) of the response each came from."""
     ship_package(responses.sparkSession)
     work = pending_products(searches, products).select(
         "product_id", F.concat(F.lit(PRODUCT_API), F.col("product_id").cast("string")).alias("url"))
-    picked = _labelled(responses, "product").where(F.col("outcome") == "ok") \
+    picked = _labelled(responses, "product", labels).where(F.col("outcome") == "ok") \
         .select("url", "run_id", "seq", J.parse(F.col("body")).alias("_v"))
     first = F.try_element_at(J.items(F.col("_v"), "$.product"), F.lit(1))
     rows = work.join(picked, "url").select("product_id", "run_id", "seq", first.alias("_p")) \
