@@ -321,3 +321,196 @@ def first_wins(stored, incoming, keys, required):
             claimed[k].add(row[k])
         accepted.append(row)
     return accepted, reasons
+
+
+def url_path(url):
+    if url is None:
+        return None
+    if "//" in url:
+        m = re.match(r"(?s)^.*?//[^/?#]*([^?#]*)", url)
+    else:
+        m = re.match(r"(?s)^([^?#]*)", url)
+    return m.group(1)
+
+
+def segments(url):
+    path = url_path(url)
+    if path is None:
+        return None
+    segs = [s for s in path.split("/") if s]
+    if segs:
+        segs[-1] = segs[-1].split(";")[0]
+    return segs
+
+
+def is_imgur(url):
+    return "imgur" in (authority(url) or "")
+
+
+def resource_type(url):
+    segs = segments(url)
+    if not segs:
+        return None
+    if len(segs) == 1:
+        return "image"
+    return {"a": "album", "gallery": "gallery", "image": "image"}.get(segs[0])
+
+
+def is_album(url):
+    return is_imgur(url) and resource_type(url) in ("album", "gallery")
+
+
+def resource_id(url):
+    segs = segments(url)
+    if not segs:
+        return None
+    m = re.match(r"(?s)^(.+)\.[^.]*$", segs[-1])
+    return m.group(1) if m else segs[-1]
+
+
+def canonical(url):
+    host = authority(url)
+    if host is None:
+        return url
+    labels = host.split(".")
+    if labels[-2:] == ["imgur", "com"]:
+        return re.sub(r"(?s)^(.*?//)[^/?#]*", lambda m: m.group(1) + "imgur.com", url, count=1)
+    return url
+
+
+def media_requests(medias, images):
+    done = {i["media_id"] for i in images}
+    out = []
+    for m in medias:
+        if m["id"] in done:
+            continue
+        url, rid = m["url"], resource_id(m["url"])
+        if rid is None:
+            continue
+        if is_album(url):
+            out.append((m["id"], "album", rid, "https://api.imgur.com/3/album/" + rid, None))
+        elif is_imgur(url):
+            out.append((m["id"], "image", rid, "https://api.imgur.com/3/image/" + rid,
+                        canonical(url)))
+        else:
+            out.append((m["id"], "bytes", rid, None, url))
+    return out
+
+
+def payloads(rows):
+    out = {}
+    for url, r in pick(rows, "image_bytes").items():
+        good = ok(r)
+        out[url] = (url, good, header(r["headers"], "content-type") if good else None,
+                    bytes(r["body"]) if good and r["body"] is not None else None)
+    return out
+
+
+def album_records(medias, images, rows, with_body=False):
+    labels = outcomes(rows)
+    picked = pick(rows, "album")
+    out = []
+    for media_id, route, _, api, _ in media_requests(medias, images):
+        if route != "album" or api not in picked:
+            continue
+        r = picked[api]
+        if labels[(r["run_id"], r["seq"])][5] not in ("ok", "near_limit"):
+            continue
+        d = get(decode(r["body"]), "data")
+        if not isinstance(d, dict):
+            continue
+        rec = (media_id, text(d.get("id")), text(d.get("title")), text(d.get("description")),
+               whole(d.get("datetime")), text(d.get("link")), whole(d.get("views")))
+        out.append((rec, d) if with_body else rec)
+    return out
+
+
+def album_images(medias, images, rows):
+    pay = payloads(rows)
+    out = []
+    for rec, d in album_records(medias, images, rows, with_body=True):
+        listed = d.get("images")
+        if not isinstance(listed, list):
+            continue
+        for pos, x in enumerate(listed):
+            url = canonical(text(get(x, "link")))
+            p = pay.get(url)
+            out.append((rec[0], rec[1], pos, text(get(x, "id")), text(get(x, "title")),
+                        text(get(x, "description")), whole(get(x, "datetime")),
+                        whole(get(x, "views")), url, p[2] if p else None, p[3] if p else None,
+                        p is not None))
+    return out
+
+
+def standalone_images(medias, images, rows):
+    labels = outcomes(rows)
+    meta = pick(rows, "image_meta")
+    downloads = pick(rows, "image_bytes")
+    pay = payloads(rows)
+    out = []
+    for media_id, route, rid, api, bytes_url in media_requests(medias, images):
+        if route not in ("image", "bytes"):
+            continue
+        rec = {"id": rid, "title": None, "description": None, "uploaded_utc": None, "views": None}
+        needed = []
+        if route == "image":
+            r = meta.get(api)
+            needed.append(labels[(r["run_id"], r["seq"])][5] if r else None)
+            if r and needed[-1] in ("ok", "near_limit"):
+                d = get(decode(r["body"]), "data")
+                fields = {"id": text(get(d, "id")), "title": text(get(d, "title")),
+                          "description": text(get(d, "description")),
+                          "uploaded_utc": whole(get(d, "datetime")), "views": whole(get(d, "views"))}
+                rec.update({k: v for k, v in fields.items() if v is not None})
+        r = downloads.get(bytes_url)
+        needed.append(labels[(r["run_id"], r["seq"])][5] if r else None)
+        has = all(n is not None and n not in ("fatal", "throttled") for n in needed)
+        p = pay.get(bytes_url)
+        out.append((media_id, rec["id"], None, rec["title"], rec["description"],
+                    rec["uploaded_utc"], rec["views"], bytes_url, p[2] if p else None,
+                    p[3] if p else None, has))
+    return out
+
+
+def brand_fragment(texts, description, brand):
+    if not description or not brand:
+        return None
+    pattern = re.compile(r"\b" + re.escape(brand) + r"\b", re.I)
+    for t in texts:
+        t = t.replace("®", "").replace("©", "").replace("™", "")
+        if pattern.search(t):
+            return t
+    return None
+
+
+def pending_products(searches, products):
+    stored = {p["id"] for p in products}
+    best = {}
+    for s in searches:
+        low = (s["brand"] or "").lower()
+        if "kids" in low or low.endswith("boots") or low.endswith("shoes"):
+            continue
+        key = (s["ingest_ord"], s["brand"], s["product_name"], s["category"], s["search_query"])
+        cur = best.get(s["product_id"])
+        if cur is None or key < cur[0]:
+            best[s["product_id"]] = (key, s)
+    return [s for pid, (_, s) in best.items() if pid not in stored]
+
+
+def product_records(searches, products, rows, texts_of):
+    labels = outcomes(rows)
+    picked = pick(rows, "product")
+    out = []
+    for s in pending_products(searches, products):
+        r = picked.get(f"https://api.zappos.com/Product/{s['product_id']}")
+        if r is None or labels[(r["run_id"], r["seq"])][5] != "ok":
+            continue
+        items = get(decode(r["body"]), "product")
+        if not isinstance(items, list) or not items:
+            continue
+        p = items[0]
+        html, brand = text(get(p, "description")), text(get(p, "brandName"))
+        out.append((s["product_id"], brand, text(get(p, "productName")),
+                    text(get(p, "defaultProductUrl")),
+                    None if html is None else brand_fragment(texts_of(html), html, brand)))
+    return out

@@ -7,6 +7,8 @@ import math
 import pytest
 
 from kiltie import schemas
+from kiltie.functions.html import list_item_texts
+from kiltie.operators import links as L
 from kiltie.plans import ingest as E
 from kiltie.sources import records as R
 from kiltie.sources import responses as S
@@ -103,3 +105,44 @@ def test_first_wins_matches_sequential_inserts(spark, scale):
     same(refused.select("ingest_ord", "reason"),
          [(list(o), reason) for o, reason in want_refused])
     assert accepted.count() + refused.count() == incoming.count()
+
+
+@pytest.fixture(scope="module", params=SCALES)
+def store_tables(request, spark):
+    root = data_dir(request.param)
+    names = ["medias", "images", "responses", "searches", "products"]
+    return ({n: read_table(spark, root, n) for n in names},
+            {n: brute.load(root, n) for n in names})
+
+
+def test_link_rules_on_stored_media(store_tables):
+    df, py = store_tables
+    same(L.classify_links(df["medias"]),
+         [(m["id"], m["url"], brute.is_imgur(m["url"]), brute.resource_type(m["url"]),
+           brute.is_album(m["url"])) for m in py["medias"]])
+    same(L.link_resource_ids(df["medias"]),
+         [(m["id"], m["url"], brute.resource_id(m["url"])) for m in py["medias"]])
+    same(L.canonical_urls(df["images"]),
+         [(i["id"], i["url"], brute.canonical(i["url"])) for i in py["images"]])
+    same(L.media_requests(df["medias"], df["images"]),
+         brute.media_requests(py["medias"], py["images"]))
+
+
+def test_image_payloads(store_tables):
+    df, py = store_tables
+    same(S.image_payloads(df["responses"]), brute.payloads(py["responses"]).values())
+
+
+def test_album_and_image_records(store_tables):
+    df, py = store_tables
+    args = (df["medias"], df["images"], df["responses"])
+    pargs = (py["medias"], py["images"], py["responses"])
+    same(R.album_records(*args), brute.album_records(*pargs))
+    same(R.album_images(*args), brute.album_images(*pargs))
+    same(R.standalone_images(*args), brute.standalone_images(*pargs))
+
+
+def test_product_records(store_tables):
+    df, py = store_tables
+    same(R.product_records(df["searches"], df["products"], df["responses"]),
+         brute.product_records(py["searches"], py["products"], py["responses"], list_item_texts))
