@@ -79,3 +79,38 @@ def brand_fragment(description: Column, brand: Column) -> Column:
     matches = F.filter(texts, lambda t: F.regexp_like(t, pattern))
     usable = (F.coalesce(description, F.lit("")) != "") & (F.coalesce(brand, F.lit("")) != "")
     return F.when(usable, F.try_element_at(matches, F.lit(1)))
+
+
+# DuckDB statements of the same results, over views named like the tables.
+CATEGORY_FILTER_SQL = """
+select brand, product_id, product_name, category, search_query, ingest_ord
+from searches where category in ('Shoes', 'Boots')
+"""
+BRAND_FILTER_SQL = """
+select brand, product_id, product_name, category, search_query, ingest_ord
+from searches
+where not (contains(lower(brand), 'kids') or ends_with(lower(brand), 'boots')
+           or ends_with(lower(brand), 'shoes'))
+"""
+FIRST_PER_PRODUCT_SQL = """
+select brand, product_id, product_name, category, search_query, ingest_ord from (
+  select *, row_number() over (partition by product_id
+                               order by ingest_ord, brand, product_name, category, search_query) as rn
+  from searches) s
+where rn = 1
+"""
+PENDING_PRODUCTS_SQL = """
+select brand, product_id, product_name, category, search_query from (
+  select *, row_number() over (partition by product_id
+                               order by ingest_ord, brand, product_name, category, search_query) as rn
+  from searches
+  where not (contains(lower(brand), 'kids') or ends_with(lower(brand), 'boots')
+             or ends_with(lower(brand), 'shoes'))) s
+where rn = 1 and product_id not in (select id from products)
+"""
+STRIP_LEGAL_SIGNS_SQL = """
+select id,
+       replace(replace(replace(name, chr(174), ''), chr(169), ''), chr(8482), '') as name,
+       replace(replace(replace(brand, chr(174), ''), chr(169), ''), chr(8482), '') as brand
+from products
+"""

@@ -107,3 +107,19 @@ def direct_links(children: DataFrame) -> DataFrame:
     return children.where(U.is_media_link(F.col("url"))).select(
         "run_id", "seq", "position", F.col("id").alias("submission_id"), "url",
         F.lit(True).alias("is_direct"), F.lit(None).cast("string").alias("txt"))
+
+
+# DuckDB statements of the same results, over views named like the tables.
+SUBMISSION_BODIES_SQL = "select id, selftext_html from submissions where selftext_html is not null"
+MEDIA_LINKS_SQL = """
+select id, url from (
+  select id, url,
+         case when contains(url, '//') then regexp_extract(url, '(?s)^.*?//([^/?#]*)', 1) end
+           as host
+  from medias) m
+where ends_with(host, 'imgur.com') or ends_with(host, 'redd.it')
+   or ends_with(host, 'reddituploads.com')
+"""
+PENDING_MEDIAS_SQL = """
+select id, url from medias m where not exists (select 1 from images i where i.media_id = m.id)
+"""

@@ -6,8 +6,11 @@ Spark job of the same name returns; the tests compare the two.
 
 from __future__ import annotations
 
+from kiltie.operators import catalog as C
+from kiltie.operators import links as L
 from kiltie.operators import reports as P
 from kiltie.operators import rollups as U
+from kiltie.sources import responses as S
 
 ORACLE_SQL = {
     "album_bodies": U.ALBUM_BODIES_SQL,
@@ -43,4 +46,13 @@ ORACLE_SQL = {
     "referential_orphans": P.REFERENTIAL_ORPHANS_SQL,
     "subreddit_media_summary": P.SUBREDDIT_MEDIA_SUMMARY_SQL,
     "brand_description_coverage": P.BRAND_DESCRIPTION_COVERAGE_SQL,
+    "submission_bodies": L.SUBMISSION_BODIES_SQL,
+    "media_links": L.MEDIA_LINKS_SQL,
+    "pending_medias": L.PENDING_MEDIAS_SQL,
+    "category_filter": C.CATEGORY_FILTER_SQL,
+    "brand_filter": C.BRAND_FILTER_SQL,
+    "first_per_product": C.FIRST_PER_PRODUCT_SQL,
+    "pending_products": C.PENDING_PRODUCTS_SQL,
+    "strip_legal_signs": C.STRIP_LEGAL_SIGNS_SQL,
+    "dedupe_responses": S.DEDUPE_RESPONSES_SQL,
 }

@@ -174,3 +174,17 @@ def image_payloads(responses: DataFrame) -> DataFrame:
         "url", ok.alias("ok"),
         F.when(ok, header(F.col("headers"), "content-type")).alias("mimetype"),
         F.when(ok, F.col("body")).alias("img"))
+
+
+# DuckDB statements of the same results, over views named like the tables.
+DEDUPE_RESPONSES_SQL = """
+select kind, url, run_id, seq, status from (
+  select kind, url, run_id, seq, status,
+         row_number() over (
+           partition by kind, url
+           order by case when status < 400 then 0 else 1 end,
+                    case when status < 400 then run_id else -run_id end,
+                    case when status < 400 then seq else -seq end) as rn
+  from responses) r
+where rn = 1
+"""
