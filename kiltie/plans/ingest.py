@@ -113,21 +113,13 @@ def _blocked_media(medias: DataFrame, images: DataFrame, responses: DataFrame,
     return checked.where(bad).select("media_id").distinct()
 
 
-def ingest_media(store: Store, responses: DataFrame) -> DataFrame:
-    """Pending media links into albums, then images; unresolved media stay pending.
-
-    Image rows are deduplicated on their metadata; the downloaded bytes are
-    joined to the accepted rows only, so no image payload passes through the
-    first-wins shuffles.
-    """
-    medias, images, albums = store.table("medias"), store.table("images"), store.table("albums")
+def media_candidates(store: Store, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(album rows, image metadata rows) offered for loading, blocked media left out."""
+    medias, images = store.table("medias"), store.table("images")
     labels = cut_lineage(R.outcome_labels(responses))
     blocked = cut_lineage(_blocked_media(medias, images, responses, labels))
     album_rows = R.album_records(medias, images, responses, labels) \
         .join(blocked, "media_id", "left_anti").withColumn("ingest_ord", _ord(0, "media_id", 0))
-    new_albums, _ = first_wins(albums, album_rows, ["id"], schemas.REQUIRED["albums"])
-    new_albums = cut_lineage(new_albums)
-
     in_albums = R.album_images(medias, images, responses, labels) \
         .withColumn("ingest_ord", _ord(0, "media_id", "position"))
     standalone = R.standalone_images(medias, images, responses, labels) \
@@ -136,7 +128,27 @@ def ingest_media(store: Store, responses: DataFrame) -> DataFrame:
     image_rows = (in_albums.select(*metadata, "ingest_ord")
                   .unionByName(standalone.select(*metadata, "ingest_ord"))
                   .join(blocked, "media_id", "left_anti"))
-    accepted, _ = first_wins(images.select("id"), image_rows, ["id"], schemas.REQUIRED["images"])
+    return album_rows, image_rows
+
+
+def _load_media(store: Store, responses: DataFrame):
+    album_rows, image_rows = media_candidates(store, responses)
+    albums = first_wins(store.table("albums"), album_rows, ["id"], schemas.REQUIRED["albums"])
+    images = first_wins(store.table("images").select("id"), image_rows, ["id"],
+                        schemas.REQUIRED["images"])
+    return albums, images
+
+
+def ingest_media(store: Store, responses: DataFrame) -> DataFrame:
+    """Pending media links into albums, then images; unresolved media stay pending.
+
+    A media waiting for a response that is not captured, fatal or throttled
+    yields nothing. Image rows are deduplicated on their metadata; the
+    downloaded bytes are joined to the accepted rows only, so no image payload
+    passes through the first-wins shuffles.
+    """
+    (new_albums, _), (accepted, _) = _load_media(store, responses)
+    new_albums = cut_lineage(new_albums)
     payloads = image_payloads(responses).select("url", "img")
     new_images = cut_lineage(accepted.join(payloads, "url", "left"))
     store.append("albums", _stamp(new_albums))
@@ -144,6 +156,14 @@ def ingest_media(store: Store, responses: DataFrame) -> DataFrame:
     return new_images.select(*IMAGE_FIELDS)
 
 
+def media_refusals(store: Store, responses: DataFrame) -> DataFrame:
+    """(table_name, media_id, id, url, reason): album and image rows the media load refuses."""
+    (_, albums), (_, images) = _load_media(store, responses)
+    cols = ["media_id", "id", "url", "reason"]
+    return (albums.select(F.lit("albums").alias("table_name"), *cols)
+            .unionByName(images.select(F.lit("images").alias("table_name"), *cols)))
+
+
 def ingest_searches(store: Store, responses: DataFrame) -> DataFrame:
     """Consumed search pages into searches, shoe and boot results only."""
     pages = search_pages(responses).select("run_id", "seq")

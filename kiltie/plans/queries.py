@@ -389,6 +389,18 @@ def ingest_products(spark, root):
     return E.ingest_products(store, store.table("responses"))
 
 
+def media_refusals(spark, root):
+    """Album and image rows the media load refuses, written as a quarantine table."""
+    store = _store(spark, root, "media-refusals")
+    path = f"{work_dir(spark, 'quarantine')}/media_refusals.parquet"
+    E.media_refusals(store, store.table("responses")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def throttle_timeline(spark, root):
+    return S.throttle_timeline(_t(spark, root, "responses"))
+
+
 # Streaming ------------------------------------------------------------------
 
 def resume_ingest(spark, root):

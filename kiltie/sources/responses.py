@@ -188,3 +188,19 @@ select kind, url, run_id, seq, status from (
   from responses) r
 where rn = 1
 """
+
+
+def throttle_timeline(responses: DataFrame) -> DataFrame:
+    """(run_id, kind, n_responses, n_waits, total_wait_seconds, max_wait_seconds) per catalog run.
+
+    Only positive waits count toward the total: a reset already in the past asks
+    for no pause. It sizes how long a crawl of that shape spends throttled.
+    """
+    waits = throttle_waits(responses).join(
+        exchanges(responses, *CATALOG_KINDS).select("run_id", "seq", "kind"), ["run_id", "seq"])
+    positive = F.greatest(F.col("wait_seconds"), F.lit(0.0))
+    return waits.groupBy("run_id", "kind").agg(
+        F.count(F.lit(1)).alias("n_responses"),
+        F.count_if(F.col("wait_seconds") > 0).alias("n_waits"),
+        F.sum(positive).alias("total_wait_seconds"),
+        F.max(positive).alias("max_wait_seconds"))

@@ -146,3 +146,14 @@ def test_product_records(store_tables):
     df, py = store_tables
     same(R.product_records(df["searches"], df["products"], df["responses"]),
          brute.product_records(py["searches"], py["products"], py["responses"], list_item_texts))
+
+
+def test_throttle_timeline(log):
+    df, rows = log
+    kinds = {(r["run_id"], r["seq"]): r["kind"] for r in brute.exchanges(rows, "search", "product")}
+    runs = {}
+    for run, seq, wait in brute.throttle_waits(rows):
+        key = (run, kinds[(run, seq)])
+        n, waits, total, top = runs.get(key, (0, 0, 0.0, 0.0))
+        runs[key] = (n + 1, waits + (wait > 0), total + max(wait, 0.0), max(top, wait, 0.0))
+    same(S.throttle_timeline(df), [(k[0], k[1], *v) for k, v in runs.items()])
