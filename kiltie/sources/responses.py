@@ -5,8 +5,9 @@ image-host and catalog APIs. A run is one crawl; `seq` is arrival order within
 it. Rows repeating a (run_id, seq) are copies of one exchange.
 
 Per-run decisions (where paging stopped, which pages a crawl consumed) are
-per-run aggregates joined back to the pages, or windows over narrow columns
-only, so no body travels through a per-run sort.
+per-run aggregates joined back to the pages, or ordered work over narrow
+columns that is range partitioned so one huge run is split across many tasks
+(`kiltie.plans.sequences`); no body travels through a per-run sort.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from kiltie.functions import json as J
 from kiltie.functions.http import comparable_map, header, header_integer, is_ok
 from kiltie.functions.urls import authority
+from kiltie.plans.sequences import neighbours, running_totals
+from kiltie.session import cut_lineage
 
 IMAGE_HOST_KINDS = ("album", "image_meta", "image_bytes")
 CATALOG_KINDS = ("search", "product")
@@ -67,11 +70,10 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
         comparable_map(F.col("params")).alias("_params"),
         F.least(header_integer(F.col("headers"), "x-ratelimit-userremaining"),
                 header_integer(F.col("headers"), "x-ratelimit-clientremaining")).alias("_credits"))
-    run = Window.partitionBy("run_id").orderBy("seq")
-    same_next = ((F.lead("url").over(run) == F.col("url"))
-                 & (F.lead("_params").over(run) == F.col("_params")))
-    prev_429 = ((F.lag("status").over(run) == 429) & (F.lag("url").over(run) == F.col("url"))
-                & (F.lag("_params").over(run) == F.col("_params")))
+    rows = neighbours(rows, "run_id", ["seq"], ["url", "_params", "status"])
+    same_next = ((F.col("next_url") == F.col("url")) & (F.col("next__params") == F.col("_params")))
+    prev_429 = ((F.col("prev_status") == 429) & (F.col("prev_url") == F.col("url"))
+                & (F.col("prev__params") == F.col("_params")))
     kind, status = F.col("kind"), F.col("status")
     ok = is_ok(status)
     catalog = kind.isin(*CATALOG_KINDS)
@@ -139,7 +141,7 @@ def search_pages(responses: DataFrame) -> DataFrame:
     Retried attempts are left out and a run with a fatal page yields nothing. The
     first page's total decides how many pages follow: a page is read while the
     pages before it hold fewer results than the total. The running count is a
-    window over three narrow columns per page.
+    range-partitioned running total over narrow columns.
     """
     outcomes = response_outcomes(responses).where(F.col("kind") == "search")
     fatal_runs = outcomes.where(F.col("outcome") == "fatal").select("run_id").distinct()
@@ -147,22 +149,16 @@ def search_pages(responses: DataFrame) -> DataFrame:
     pages = (exchanges(responses, "search").join(usable, ["run_id", "seq"])
              .join(fatal_runs, "run_id", "left_anti")
              .select("run_id", "seq", J.parse(F.col("body")).alias("_v")))
-    pages = pages.select(
+    pages = cut_lineage(pages.select(
         "run_id", "seq",
         F.coalesce(F.size(J.items(F.col("_v"), "$.results")), F.lit(0)).cast("int")
         .alias("n_results"),
-        J.digit_integer(F.col("_v"), "$.totalResultCount").alias("_total"))
-    run = Window.partitionBy("run_id").orderBy("seq")
-    before = run.rowsBetween(Window.unboundedPreceding, -1)
-    ranked = pages.select(
-        "run_id", "seq", "n_results",
-        F.row_number().over(run).alias("page_number"),
-        F.first("_total").over(run.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("total"),
-        F.coalesce(F.sum("n_results").over(before), F.lit(0)).alias("_seen"))
-    kept = ranked.where((F.col("page_number") == 1)
-                        | (F.col("total").isNotNull() & (F.col("_seen") < F.col("total"))))
-    return kept.select("run_id", "seq", F.col("page_number").cast("int").alias("page_number"),
+        J.digit_integer(F.col("_v"), "$.totalResultCount").alias("_total")))
+    totals = pages.groupBy("run_id").agg(F.min_by("_total", "seq").alias("total"))
+    ranked = running_totals(pages, "run_id", ["seq"], ["n_results"]).join(totals, "run_id")
+    kept = ranked.where((F.col("rank") == 1)
+                        | (F.col("total").isNotNull() & (F.col("before_n_results") < F.col("total"))))
+    return kept.select("run_id", "seq", F.col("rank").cast("int").alias("page_number"),
                        "n_results", "total")
 
 
