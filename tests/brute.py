@@ -514,3 +514,47 @@ def product_records(searches, products, rows, texts_of):
                     text(get(p, "defaultProductUrl")),
                     None if html is None else brand_fragment(texts_of(html), html, brand)))
     return out
+
+
+MEDIA_HOSTS = ("imgur.com", "redd.it", "reddituploads.com")
+
+
+def is_media_link(url):
+    host = authority(url)
+    return host is not None and host.endswith(MEDIA_HOSTS)
+
+
+def ingest_searches(rows, stored):
+    pages = {(r[0], r[1]) for r in search_pages(rows)}
+    seen = {tuple(s["ingest_ord"]) for s in stored}
+    out = []
+    for run, seq, pos, brand, pid, name, cat, term in search_results(rows):
+        if (run, seq) not in pages or cat not in ("Shoes", "Boots"):
+            continue
+        if None in (brand, pid, name, cat, term) or (run, seq, pos) in seen:
+            continue
+        out.append((brand, pid, name, cat, term, run, seq, pos))
+    return out
+
+
+def assign_media_ids(rows, medias):
+    seen = {tuple(m["ingest_ord"]) for m in medias}
+    start = max((m["id"] for m in medias), default=0)
+    fresh = sorted((r[0], r[1], r[2], r[3], r[17]) for r in listing_submissions(rows)
+                   if is_media_link(r[17]) and (0, r[0], r[1], r[2]) not in seen)
+    return [(start + i + 1, run, seq, pos, sid, url, True, None)
+            for i, (run, seq, pos, sid, url) in enumerate(fresh)]
+
+
+def outcome_counts(rows):
+    labels = outcomes(rows)
+    fetched = {}
+    for r in rows:
+        key = (r["run_id"], r["seq"])
+        fetched[key] = min(fetched.get(key, r["fetched_at"]), r["fetched_at"])
+    groups = {}
+    for key, (_, _, kind, _, _, label) in labels.items():
+        n, lo, hi = groups.get((kind, label), (0, None, None))
+        at = fetched[key]
+        groups[(kind, label)] = (n + 1, at if lo is None else min(lo, at), at if hi is None else max(hi, at))
+    return [(k[0], k[1], n, lo, hi) for k, (n, lo, hi) in groups.items()]

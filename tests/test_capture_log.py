@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from kiltie import schemas
 from kiltie.functions.html import list_item_texts
@@ -12,7 +14,8 @@ from kiltie.operators import links as L
 from kiltie.plans import ingest as E
 from kiltie.sources import records as R
 from kiltie.sources import responses as S
-from kiltie.store import read_table
+from kiltie.store import Store, read_table
+from kiltie.streaming import ingest as Z
 from tests import brute
 from tests.conftest import data_dir
 
@@ -157,3 +160,32 @@ def test_throttle_timeline(log):
         n, waits, total, top = runs.get(key, (0, 0, 0.0, 0.0))
         runs[key] = (n + 1, waits + (wait > 0), total + max(wait, 0.0), max(top, wait, 0.0))
     same(S.throttle_timeline(df), [(k[0], k[1], *v) for k, v in runs.items()])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ingest_searches_and_media_ids(spark, scale):
+    root = data_dir(scale)
+    store = Store(spark, tempfile.mkdtemp(prefix="kiltie-searches-"), base=root)
+    rows = brute.load(root, "responses")
+    same(E.ingest_searches(store, store.table("responses")),
+         brute.ingest_searches(rows, brute.load(root, "searches")))
+    medias = read_table(spark, root, "medias")
+    direct = L.direct_links(R.listing_submissions(read_table(spark, root, "responses"))) \
+        .withColumn("ingest_ord", F.array(F.lit(0).cast("bigint"), "run_id", "seq",
+                                          F.col("position").cast("bigint")))
+    numbered = E.number_medias(direct, medias).select(
+        "id", "run_id", "seq", "position", "submission_id", "url", "is_direct", "txt")
+    same(numbered, brute.assign_media_ids(rows, brute.load(root, "medias")))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_stream_outcome_counts(spark, scale):
+    root = data_dir(scale)
+    work = tempfile.mkdtemp(prefix="kiltie-outcomes-")
+    result = Z.stream_response_outcomes(spark, root, Store(spark, f"{work}/store"),
+                                        f"{work}/checkpoint", pattern="responses.parquet")
+    got = [(r.kind, r.outcome, r.n, r.first_fetched.replace(tzinfo=None),
+            r.last_fetched.replace(tzinfo=None)) for r in result.collect()]
+    want = [(k, o, n, lo.replace(tzinfo=None), hi.replace(tzinfo=None))
+            for k, o, n, lo, hi in brute.outcome_counts(brute.load(root, "responses"))]
+    assert sorted(got) == sorted(want)
