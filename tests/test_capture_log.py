@@ -189,3 +189,22 @@ def test_stream_outcome_counts(spark, scale):
     want = [(k, o, n, lo.replace(tzinfo=None), hi.replace(tzinfo=None))
             for k, o, n, lo, hi in brute.outcome_counts(brute.load(root, "responses"))]
     assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ingest_submissions_and_products(spark, scale):
+    root = data_dir(scale)
+    store = Store(spark, tempfile.mkdtemp(prefix="kiltie-loads-"), base=root)
+    rows = brute.load(root, "responses")
+    kept = {(r[0], r[1]) for r in brute.listing_pages(rows)}
+    names = ["run_id", "seq", "position"] + E.SUBMISSION_FIELDS + ["url"]
+    incoming = [dict(zip(names, r)) for r in brute.listing_submissions(rows) if (r[0], r[1]) in kept]
+    accepted, _ = brute.first_wins(brute.load(root, "submissions"), incoming, ["id", "permalink"],
+                                   schemas.REQUIRED["submissions"])
+    same(E.ingest_submissions(store, store.table("responses")),
+         [tuple(a[c] for c in E.SUBMISSION_FIELDS) for a in accepted])
+
+    products = brute.product_records(brute.load(root, "searches"), brute.load(root, "products"),
+                                     rows, list_item_texts)
+    same(E.ingest_products(store, store.table("responses")),
+         [p for p in products if None not in p[:4]])
