@@ -49,10 +49,10 @@ def first_wins(stored: DataFrame, incoming: DataFrame, keys: list[str], required
                       [F.coalesce(F.col(f"_stored_{k}"), F.lit(False)) for k in keys])
     flagged = cut_lineage(flagged)
     columns = incoming.columns
+    # A filter of the materialised rows: the first round reads them without another copy.
     candidates = flagged.where(~F.col("_missing") & ~conflict).select(*columns)
 
     accepted_parts = []
-    candidates = cut_lineage(candidates)
     # With one key the first round decides every candidate.
     rounds_left = 1 if len(keys) == 1 else None
     while rounds_left != 0 and not candidates.isEmpty():

@@ -97,6 +97,11 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
 
 def throttle_waits(responses: DataFrame) -> DataFrame:
     """(run_id, seq, wait_seconds): the pause a catalog response asks for before the next call."""
+    return _waits(responses).select("run_id", "seq", "wait_seconds")
+
+
+def _waits(responses: DataFrame) -> DataFrame:
+    """(run_id, seq, kind, wait_seconds) of every catalog exchange."""
     h = F.col("headers")
     long_low = F.coalesce(header_integer(h, "x-ratelimit-long-rateremaining") <= 1, F.lit(False))
     short_low = F.coalesce(header_integer(h, "x-ratelimit-short-rateremaining") <= 1, F.lit(False))
@@ -107,7 +112,7 @@ def throttle_waits(responses: DataFrame) -> DataFrame:
             .when(short_low, (short_reset - fetched_ms) / 1000.0)
             .otherwise(F.lit(0.0)))
     return exchanges(responses, *CATALOG_KINDS).select(
-        "run_id", "seq", wait.cast("double").alias("wait_seconds"))
+        "run_id", "seq", "kind", wait.cast("double").alias("wait_seconds"))
 
 
 def listing_pages(responses: DataFrame) -> DataFrame:
@@ -115,16 +120,17 @@ def listing_pages(responses: DataFrame) -> DataFrame:
 
     A run stops at its first page that failed or is not a JSON object, and after
     its first good page without a cursor. Both stop points are per-run minimums,
-    so the plan is a partial aggregate plus a join of one row per run.
+    so the plan is a partial aggregate plus a join of one row per run. Bodies are
+    parsed once into five narrow columns, materialised, and both sides read those.
     """
     pages = exchanges(responses, "listing").select(
         "run_id", "seq", "status", "body", J.parse(F.col("body")).alias("_v"))
-    pages = pages.select(
+    pages = cut_lineage(pages.select(
         "run_id", "seq",
         (is_ok(F.col("status")) & J.is_object(F.col("body"))).alias("_good"),
         F.try_variant_get("_v", "$.data.after", "string").alias("after"),
         F.coalesce(F.size(J.items(F.col("_v"), "$.data.children")), F.lit(0)).cast("int")
-        .alias("n_children"))
+        .alias("n_children")))
     stops = pages.groupBy("run_id").agg(
         F.min(F.when(~F.col("_good"), F.col("seq"))).alias("_first_bad"),
         F.min(F.when(F.col("_good") & F.col("after").isNull(), F.col("seq"))).alias("_last"))
@@ -192,8 +198,7 @@ def throttle_timeline(responses: DataFrame) -> DataFrame:
     Only positive waits count toward the total: a reset already in the past asks
     for no pause. It sizes how long a crawl of that shape spends throttled.
     """
-    waits = throttle_waits(responses).join(
-        exchanges(responses, *CATALOG_KINDS).select("run_id", "seq", "kind"), ["run_id", "seq"])
+    waits = _waits(responses)
     positive = F.greatest(F.col("wait_seconds"), F.lit(0.0))
     return waits.groupBy("run_id", "kind").agg(
         F.count(F.lit(1)).alias("n_responses"),
