@@ -185,6 +185,11 @@ def subreddit_media_summary(spark, root):
     return P.subreddit_media_summary(*_smai(spark, root))
 
 
+def shared_album_links(spark, root):
+    _, m, a, i = _smai(spark, root)
+    return P.shared_album_links(m, a, i)
+
+
 def brand_description_coverage(spark, root):
     return P.brand_description_coverage(_t(spark, root, "products"))
 
@@ -401,6 +406,10 @@ def throttle_timeline(spark, root):
     return S.throttle_timeline(_t(spark, root, "responses"))
 
 
+def run_outcome_summary(spark, root):
+    return S.run_outcome_summary(_t(spark, root, "responses"))
+
+
 # Streaming ------------------------------------------------------------------
 
 def resume_ingest(spark, root):

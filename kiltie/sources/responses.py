@@ -205,3 +205,30 @@ def throttle_timeline(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("wait_seconds") > 0).alias("n_waits"),
         F.sum(positive).alias("total_wait_seconds"),
         F.max(positive).alias("max_wait_seconds"))
+
+
+OUTCOMES = ("ok", "retried", "skip", "partial", "near_limit", "stop", "fatal", "throttled")
+# Labels at which a crawler ends or pauses the run: where a resumed crawl starts again.
+BLOCKING_OUTCOMES = ("stop", "fatal", "throttled")
+
+
+def run_outcome_summary(responses: DataFrame) -> DataFrame:
+    """Per crawl run and kind: exchanges by outcome, time span, and where the run was blocked.
+
+    (run_id, kind, n_exchanges, n_ok, n_retried, n_skip, n_partial, n_near_limit,
+    n_stop, n_fatal, n_throttled, first_fetched, last_fetched, first_blocked_seq).
+    Copies of an exchange count once; first_blocked_seq is the first exchange
+    labelled stop, fatal or throttled, NULL when the run never was. The labels
+    come from `response_outcomes`; the rest is one grouped aggregate, reduced on
+    the map side, so a huge run costs one row per map task in the shuffle.
+    """
+    labels = response_outcomes(responses)
+    times = exchanges(responses).select("run_id", "seq", "fetched_at")
+    rows = labels.join(times, ["run_id", "seq"])
+    outcome = F.col("outcome")
+    return rows.groupBy("run_id", "kind").agg(
+        F.count(F.lit(1)).alias("n_exchanges"),
+        *[F.count_if(outcome == o).alias(f"n_{o}") for o in OUTCOMES],
+        F.min("fetched_at").alias("first_fetched"),
+        F.max("fetched_at").alias("last_fetched"),
+        F.min(F.when(outcome.isin(*BLOCKING_OUTCOMES), F.col("seq"))).alias("first_blocked_seq"))
