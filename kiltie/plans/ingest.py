@@ -23,7 +23,8 @@ from kiltie.operators.loading import first_wins, missing_required
 from kiltie.plans.numbering import number_rows
 from kiltie.session import cut_lineage
 from kiltie.sources import records as R
-from kiltie.sources.responses import image_payloads, listing_pages, search_pages
+from kiltie.sources.responses import (IMAGE_HOST_KINDS, image_payloads, listing_pages,
+                                      search_pages)
 from kiltie.store import Store
 
 SUBMISSION_FIELDS = [f.name for f in schemas.SUBMISSION_COLUMNS.fields]
@@ -116,7 +117,7 @@ def _blocked_media(medias: DataFrame, images: DataFrame, responses: DataFrame,
 def media_candidates(store: Store, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(album rows, image metadata rows) offered for loading, blocked media left out."""
     medias, images = store.table("medias"), store.table("images")
-    labels = cut_lineage(R.outcome_labels(responses))
+    labels = cut_lineage(R.outcome_labels(responses, IMAGE_HOST_KINDS))
     blocked = cut_lineage(_blocked_media(medias, images, responses, labels))
     album_rows = R.album_records(medias, images, responses, labels) \
         .join(blocked, "media_id", "left_anti").withColumn("ingest_ord", _ord(0, "media_id", 0))

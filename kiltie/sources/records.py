@@ -17,8 +17,8 @@ from kiltie.functions.urls import canonical_url
 from kiltie.operators.catalog import brand_fragment, pending_products
 from kiltie.operators.links import media_requests
 from kiltie.session import ship_package
-from kiltie.sources.responses import (exchanges, image_payloads, picked_responses,
-                                      response_outcomes)
+from kiltie.sources.responses import (IMAGE_HOST_KINDS, exchanges, image_payloads,
+                                      picked_responses, response_outcomes)
 
 USABLE_METADATA = ("ok", "near_limit")
 BLOCKING = ("fatal", "throttled")
@@ -101,14 +101,14 @@ def search_results(responses: DataFrame) -> DataFrame:
         "search_query")
 
 
-def outcome_labels(responses: DataFrame) -> DataFrame:
-    """(run_id, seq, outcome) of every exchange; jobs compute it once and share it."""
-    return response_outcomes(responses).select("run_id", "seq", "outcome")
+def outcome_labels(responses: DataFrame, kinds: tuple[str, ...] = ()) -> DataFrame:
+    """(run_id, seq, outcome) of every exchange (of `kinds`); jobs compute it once and share it."""
+    return response_outcomes(responses, kinds).select("run_id", "seq", "outcome")
 
 
 def _labelled(responses: DataFrame, kind: str, labels: DataFrame | None = None) -> DataFrame:
     """The picked response of each URL of `kind`, with its outcome label."""
-    labels = labels if labels is not None else outcome_labels(responses)
+    labels = labels if labels is not None else outcome_labels(responses, (kind,))
     return picked_responses(responses, kind).join(labels, ["run_id", "seq"])
 
 
@@ -159,7 +159,7 @@ def standalone_images(medias: DataFrame, images: DataFrame, responses: DataFrame
     fatal or throttled; such a media stays pending in the loader.
     """
     work = media_requests(medias, images).where(F.col("route").isin("image", "bytes"))
-    labels = labels if labels is not None else outcome_labels(responses)
+    labels = labels if labels is not None else outcome_labels(responses, IMAGE_HOST_KINDS)
     meta = _labelled(responses, "image_meta", labels).select(
         F.col("url").alias("api_url"), F.col("outcome").alias("_meta_outcome"),
         J.parse(F.col("body")).alias("_v"))

@@ -55,9 +55,13 @@ def dedupe_responses(responses: DataFrame) -> DataFrame:
     return picked_responses(responses.select("kind", "url", "run_id", "seq", "status"))
 
 
-def response_outcomes(responses: DataFrame) -> DataFrame:
+def response_outcomes(responses: DataFrame, kinds: tuple[str, ...] = ()) -> DataFrame:
     """Label every exchange with what its body means for the item it belongs to.
 
+    With `kinds`, only exchanges of those kinds are returned, and only runs
+    holding such an exchange are labelled (a label looks at its neighbours in the
+    run only), so catalog paging never sorts the image-download runs.
+
     Labels, first match wins: listing failures `stop` paging; a catalog 429 that
     is retried next with the same request is `retried`; product 404/504 are
     `skip`; other catalog failures are `fatal`; image-host 401/403 are `fatal`,
@@ -65,7 +69,11 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     credits left is `near_limit` (its body is still used); a failed album is
     `skip`, a failed image lookup or download `partial`; the rest `ok`.
     """
-    rows = exchanges(responses).select(
+    rows = exchanges(responses)
+    if kinds:
+        runs = responses.where(F.col("kind").isin(*kinds)).select("run_id").distinct()
+        rows = rows.join(runs, "run_id", "left_semi")
+    rows = rows.select(
         "run_id", "seq", "kind", "url", "status",
         comparable_map(F.col("params")).alias("_params"),
         F.least(header_integer(F.col("headers"), "x-ratelimit-userremaining"),
@@ -92,7 +100,8 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
         .when((kind == "album") & ~ok, "skip")
         .when(kind.isin("image_meta", "image_bytes") & ~ok, "partial")
         .otherwise("ok"))
-    return rows.select("run_id", "seq", "kind", "url", "status", outcome.alias("outcome"))
+    labelled = rows.select("run_id", "seq", "kind", "url", "status", outcome.alias("outcome"))
+    return labelled.where(F.col("kind").isin(*kinds)) if kinds else labelled
 
 
 def throttle_waits(responses: DataFrame) -> DataFrame:
@@ -149,7 +158,7 @@ def search_pages(responses: DataFrame) -> DataFrame:
     pages before it hold fewer results than the total. The running count is a
     range-partitioned running total over narrow columns.
     """
-    outcomes = response_outcomes(responses).where(F.col("kind") == "search")
+    outcomes = response_outcomes(responses, ("search",))
     fatal_runs = outcomes.where(F.col("outcome") == "fatal").select("run_id").distinct()
     usable = outcomes.where(F.col("outcome") != "retried").select("run_id", "seq")
     pages = (exchanges(responses, "search").join(usable, ["run_id", "seq"])

@@ -61,6 +61,13 @@ def test_response_outcomes(log):
     assert {"ok", "fatal", "skip", "partial"} <= seen
 
 
+@pytest.mark.parametrize("kinds", [("search",), ("product",), ("album", "image_meta", "image_bytes")])
+def test_labels_of_some_kinds_equal_the_whole_labelling(log, kinds):
+    df, rows = log
+    whole = [r for r in brute.outcomes(rows).values() if r[2] in kinds]
+    same(S.response_outcomes(df, kinds), whole)
+
+
 def test_throttle_waits(log):
     df, rows = log
     same(S.throttle_waits(df), brute.throttle_waits(rows))
