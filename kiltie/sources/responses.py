@@ -44,9 +44,12 @@ def picked_responses(responses: DataFrame, *kinds: str) -> DataFrame:
     The first successful response in arrival order, else the last one. This is a
     first-row-per-group window, which Spark limits on both sides of the shuffle,
     so a URL fetched many times sends one row per map task, not all of them.
+    For one kind the window is partitioned by URL alone, so the joins on URL
+    that follow reuse its shuffle and bodies cross the network once.
     """
     rows = responses.where(F.col("kind").isin(*kinds)) if kinds else responses
-    w = Window.partitionBy("kind", "url").orderBy(*_pick_order())
+    keys = ["url"] if len(kinds) == 1 else ["kind", "url"]
+    w = Window.partitionBy(*keys).orderBy(*_pick_order())
     return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
@@ -179,7 +182,7 @@ def search_pages(responses: DataFrame) -> DataFrame:
 
 def image_payloads(responses: DataFrame) -> DataFrame:
     """(url, ok, mimetype, img) per download URL; type and bytes only for a success."""
-    picked = picked_responses(responses.where(F.col("kind") == "image_bytes"), "image_bytes")
+    picked = picked_responses(responses, "image_bytes")
     ok = is_ok(F.col("status"))
     return picked.select(
         "url", ok.alias("ok"),

@@ -128,3 +128,19 @@ def test_results_do_not_depend_on_partition_count(spark, stored, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert reference
+
+
+def _body_exchanges(text: str) -> int:
+    inputs = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", text)
+    return sum(bool(re.search(r"\bbody#", i)) for i in inputs)
+
+
+def test_download_bodies_cross_one_shuffle(spark, stored):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        payloads = S.image_payloads(stored["responses"]).select("url", "img")
+        joined = stored["images"].select("id", "url").join(payloads, "url", "left")
+        assert _body_exchanges(plan(joined)) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
