@@ -107,18 +107,31 @@ def outcome_labels(responses: DataFrame, kinds: tuple[str, ...] = ()) -> DataFra
 
 
 def _labelled(responses: DataFrame, kind: str, labels: DataFrame | None = None) -> DataFrame:
-    """The picked response of each URL of `kind`, with its outcome label."""
+    """(url, run_id, seq, outcome) of the picked response of each URL of `kind`.
+
+    Picking and labelling read narrow columns only; `_with_bodies` attaches the
+    body afterwards, so a body crosses one shuffle instead of one per join.
+    """
     labels = labels if labels is not None else outcome_labels(responses, (kind,))
-    return picked_responses(responses, kind).join(labels, ["run_id", "seq"])
+    heads = responses.select("run_id", "seq", "kind", "url", "status")
+    return picked_responses(heads, kind).join(labels, ["run_id", "seq"]) \
+        .select("url", "run_id", "seq", "outcome")
+
+
+def _with_bodies(rows: DataFrame, responses: DataFrame, kind: str, how: str = "inner") -> DataFrame:
+    """`rows` plus `_v`, the parsed body of the exchange (run_id, seq) each names."""
+    bodies = exchanges(responses, kind).select("run_id", "seq", J.parse(F.col("body")).alias("_v"))
+    return rows.join(bodies, ["run_id", "seq"], how)
 
 
 def _resolved_albums(medias: DataFrame, images: DataFrame, responses: DataFrame,
                      labels: DataFrame | None = None) -> DataFrame:
     work = media_requests(medias, images).where(F.col("route") == "album") \
         .select("media_id", F.col("api_url").alias("url"))
-    picked = _labelled(responses, "album", labels).where(F.col("outcome").isin(*USABLE_METADATA)) \
-        .select("url", J.parse(F.col("body")).alias("_v"))
-    return work.join(picked, "url").where(J.has_object(F.col("_v"), "$.data"))
+    usable = _labelled(responses, "album", labels).where(F.col("outcome").isin(*USABLE_METADATA))
+    chosen = work.join(usable.select("url", "run_id", "seq"), "url")
+    return _with_bodies(chosen, responses, "album").select("media_id", "url", "_v") \
+        .where(J.has_object(F.col("_v"), "$.data"))
 
 
 def album_records(medias: DataFrame, images: DataFrame, responses: DataFrame,
@@ -160,30 +173,34 @@ def standalone_images(medias: DataFrame, images: DataFrame, responses: DataFrame
     """
     work = media_requests(medias, images).where(F.col("route").isin("image", "bytes"))
     labels = labels if labels is not None else outcome_labels(responses, IMAGE_HOST_KINDS)
+    # Only usable metadata keeps its exchange key, so only those bodies are fetched.
+    usable = F.col("outcome").isin(*USABLE_METADATA)
     meta = _labelled(responses, "image_meta", labels).select(
-        F.col("url").alias("api_url"), F.col("outcome").alias("_meta_outcome"),
-        J.parse(F.col("body")).alias("_v"))
+        F.col("url").alias("api_url"), F.when(usable, F.col("run_id")).alias("run_id"),
+        F.when(usable, F.col("seq")).alias("seq"), F.col("outcome").alias("_meta_outcome"))
     downloads = picked_responses(responses, "image_bytes").select("run_id", "seq", "url") \
         .join(labels, ["run_id", "seq"]) \
         .select(F.col("url").alias("bytes_url"), F.col("outcome").alias("_bytes_outcome"))
     payload = image_payloads(responses).select(F.col("url").alias("bytes_url"), "mimetype", "img")
-    joined = (work.join(meta, "api_url", "left").join(downloads, "bytes_url", "left")
-              .join(payload, "bytes_url", "left"))
+    described = _with_bodies(work.join(meta, "api_url", "left"), responses, "image_meta", "left")
     v = F.col("_v")
     use_meta = (F.col("route") == "image") & F.col("_meta_outcome").isin(*USABLE_METADATA)
+    # Typed fields are read before the download joins, so the parsed document never shuffles.
+    described = described.select(
+        "media_id", "route", "bytes_url", "_meta_outcome",
+        F.coalesce(F.when(use_meta, J.text(v, "$.data.id")), F.col("resource_id")).alias("id"),
+        F.when(use_meta, J.text(v, "$.data.title")).alias("title"),
+        F.when(use_meta, J.text(v, "$.data.description")).alias("description"),
+        F.when(use_meta, J.whole_number(v, "$.data.datetime")).alias("uploaded_utc"),
+        F.when(use_meta, J.whole_number(v, "$.data.views")).alias("views"))
+    joined = described.join(downloads, "bytes_url", "left").join(payload, "bytes_url", "left")
     meta_missing = (F.col("route") == "image") & F.col("_meta_outcome").isNull()
     blocked = (F.coalesce(F.col("_meta_outcome").isin(*BLOCKING), F.lit(False))
                | F.coalesce(F.col("_bytes_outcome").isin(*BLOCKING), F.lit(False)))
     has_response = ~(meta_missing | F.col("_bytes_outcome").isNull() | blocked)
     return joined.select(
-        "media_id",
-        F.coalesce(F.when(use_meta, J.text(v, "$.data.id")), F.col("resource_id")).alias("id"),
-        F.lit(None).cast("string").alias("album_id"),
-        F.when(use_meta, J.text(v, "$.data.title")).alias("title"),
-        F.when(use_meta, J.text(v, "$.data.description")).alias("description"),
-        F.when(use_meta, J.whole_number(v, "$.data.datetime")).alias("uploaded_utc"),
-        F.when(use_meta, J.whole_number(v, "$.data.views")).alias("views"),
-        F.col("bytes_url").alias("url"), "mimetype", "img",
+        "media_id", "id", F.lit(None).cast("string").alias("album_id"), "title", "description",
+        "uploaded_utc", "views", F.col("bytes_url").alias("url"), "mimetype", "img",
         has_response.alias("has_response"))
 
 
@@ -206,11 +223,11 @@ def product_rows(searches: DataFrame, products: DataFrame, responses: DataFrame,
     ship_package(responses.sparkSession)
     work = pending_products(searches, products).select(
         "product_id", F.concat(F.lit(PRODUCT_API), F.col("product_id").cast("string")).alias("url"))
-    picked = _labelled(responses, "product", labels).where(F.col("outcome") == "ok") \
-        .select("url", "run_id", "seq", J.parse(F.col("body")).alias("_v"))
+    usable = _labelled(responses, "product", labels).where(F.col("outcome") == "ok") \
+        .select("url", "run_id", "seq")
     first = F.try_element_at(J.items(F.col("_v"), "$.product"), F.lit(1))
-    rows = work.join(picked, "url").select("product_id", "run_id", "seq", first.alias("_p")) \
-        .where(F.col("_p").isNotNull())
+    rows = _with_bodies(work.join(usable, "url"), responses, "product") \
+        .select("product_id", "run_id", "seq", first.alias("_p")).where(F.col("_p").isNotNull())
     p = F.col("_p")
     html = J.text(p, "$.description")
     brand = J.text(p, "$.brandName")

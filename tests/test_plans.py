@@ -12,6 +12,7 @@ from kiltie.operators import catalog as C
 from kiltie.operators import links as L
 from kiltie.operators import reports as P
 from kiltie.operators import rollups as U
+from kiltie.sources import records as R
 from kiltie.sources import responses as S
 from kiltie.store import tables
 
@@ -144,3 +145,23 @@ def test_download_bodies_cross_one_shuffle(spark, stored):
         assert _body_exchanges(plan(joined)) == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def _payload_exchanges(text: str) -> int:
+    # A body travels as itself, as a parsed document, or as the kept value of a de-duplication.
+    inputs = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", text)
+    return sum(bool(re.search(r"\b(body|first|_v)#", i)) for i in inputs)
+
+
+def test_record_bodies_cross_one_shuffle_per_kind(spark, stored):
+    t = stored
+    m, i, r = t["medias"], t["images"], t["responses"]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _payload_exchanges(plan(R.album_records(m, i, r))) == 1
+        assert _payload_exchanges(plan(R.album_images(m, i, r))) == 2
+        assert _payload_exchanges(plan(R.standalone_images(m, i, r))) == 2
+        assert _payload_exchanges(plan(R.product_records(t["searches"], t["products"], r))) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
