@@ -61,9 +61,10 @@ def dedupe_responses(responses: DataFrame) -> DataFrame:
 def response_outcomes(responses: DataFrame, kinds: tuple[str, ...] = ()) -> DataFrame:
     """Label every exchange with what its body means for the item it belongs to.
 
-    With `kinds`, only exchanges of those kinds are returned, and only runs
-    holding such an exchange are labelled (a label looks at its neighbours in the
-    run only), so catalog paging never sorts the image-download runs.
+    With `kinds`, only exchanges of those kinds are returned. Only a catalog
+    label looks at its neighbours in the run, so catalog kinds label the runs
+    holding such an exchange (catalog paging never sorts the image-download
+    runs), and other kinds are labelled row by row without any per-run order.
 
     Labels, first match wins: listing failures `stop` paging; a catalog 429 that
     is retried next with the same request is `retried`; product 404/504 are
@@ -72,8 +73,9 @@ def response_outcomes(responses: DataFrame, kinds: tuple[str, ...] = ()) -> Data
     credits left is `near_limit` (its body is still used); a failed album is
     `skip`, a failed image lookup or download `partial`; the rest `ok`.
     """
-    rows = exchanges(responses)
-    if kinds:
+    with_catalog = not kinds or any(k in CATALOG_KINDS for k in kinds)
+    rows = exchanges(responses) if with_catalog else exchanges(responses, *kinds)
+    if kinds and with_catalog:
         runs = responses.where(F.col("kind").isin(*kinds)).select("run_id").distinct()
         rows = rows.join(runs, "run_id", "left_semi")
     rows = rows.select(
@@ -81,10 +83,13 @@ def response_outcomes(responses: DataFrame, kinds: tuple[str, ...] = ()) -> Data
         comparable_map(F.col("params")).alias("_params"),
         F.least(header_integer(F.col("headers"), "x-ratelimit-userremaining"),
                 header_integer(F.col("headers"), "x-ratelimit-clientremaining")).alias("_credits"))
-    rows = neighbours(rows, "run_id", ["seq"], ["url", "_params", "status"])
-    same_next = ((F.col("next_url") == F.col("url")) & (F.col("next__params") == F.col("_params")))
-    prev_429 = ((F.col("prev_status") == 429) & (F.col("prev_url") == F.col("url"))
-                & (F.col("prev__params") == F.col("_params")))
+    if with_catalog:
+        rows = neighbours(rows, "run_id", ["seq"], ["url", "_params", "status"])
+        same_next = ((F.col("next_url") == F.col("url")) & (F.col("next__params") == F.col("_params")))
+        prev_429 = ((F.col("prev_status") == 429) & (F.col("prev_url") == F.col("url"))
+                    & (F.col("prev__params") == F.col("_params")))
+    else:
+        same_next = prev_429 = F.lit(False)
     kind, status = F.col("kind"), F.col("status")
     ok = is_ok(status)
     catalog = kind.isin(*CATALOG_KINDS)

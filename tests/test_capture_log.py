@@ -61,7 +61,8 @@ def test_response_outcomes(log):
     assert {"ok", "fatal", "skip", "partial"} <= seen
 
 
-@pytest.mark.parametrize("kinds", [("search",), ("product",), ("album", "image_meta", "image_bytes")])
+@pytest.mark.parametrize("kinds", [("search",), ("product",), ("album", "image_meta", "image_bytes"),
+                                   ("image_bytes",), ("listing",)])
 def test_labels_of_some_kinds_equal_the_whole_labelling(log, kinds):
     df, rows = log
     whole = [r for r in brute.outcomes(rows).values() if r[2] in kinds]
