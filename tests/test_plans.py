@@ -149,8 +149,17 @@ def test_download_bodies_cross_one_shuffle(spark, stored):
 
 def _payload_exchanges(text: str) -> int:
     # A body travels as itself, as a parsed document, or as the kept value of a de-duplication.
+    kept_bodies = set()
+    for block in text.split("\n\n"):
+        functions = re.search(r"Functions \[\d+\]: \[(.*)\]", block)
+        results = re.search(r"Results \[\d+\]: \[(.*)\]", block)
+        if functions and results:
+            args = re.findall(r"partial_first\((\w+)#", functions.group(1))
+            kept = re.findall(r"\bfirst#\d+", results.group(1))
+            kept_bodies |= {k for a, k in zip(args, kept) if a in ("body", "_v")}
     inputs = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", text)
-    return sum(bool(re.search(r"\b(body|first|_v)#", i)) for i in inputs)
+    return sum(bool(re.search(r"\b(body|_v)#", i)) or bool(kept_bodies & set(re.findall(r"first#\d+", i)))
+               for i in inputs)
 
 
 def test_record_bodies_cross_one_shuffle_per_kind(spark, stored):
