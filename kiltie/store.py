@@ -8,30 +8,25 @@ the writable folder. Appends are the only write; nothing stored is updated.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiltie import schemas
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.replace("file:", "", 1))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists in the file system Spark itself would read it from."""
+    sc = spark.sparkContext
+    location = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(sc._jsc.hadoopConfiguration()).exists(location)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema; an absent table reads as empty."""
-    schema = schemas.TABLES[name]
+    """Read one table with its declared schema; a missing table is an error."""
     path = f"{root.rstrip('/')}/{name}.parquet"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"table {name} is missing: {path}")
+    return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
 class Store:
@@ -45,7 +40,9 @@ class Store:
         self.base_tables = base_tables
 
     def own_table(self, name: str) -> DataFrame:
-        """Only the rows appended to this store's own folder."""
+        """Only the rows appended to this store's own folder; none before the first append."""
+        if not path_exists(self.spark, f"{self.root}/{name}.parquet"):
+            return self.spark.createDataFrame([], schemas.TABLES[name])
         return read_table(self.spark, self.root, name)
 
     def table(self, name: str) -> DataFrame:
