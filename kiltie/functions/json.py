@@ -21,8 +21,7 @@ def parse(body: Column) -> Column:
 
 def is_object(body: Column) -> Column:
     """True when the body is a JSON object (not an array, scalar or invalid text)."""
-    text = F.ltrim(body.cast("string"))
-    return F.coalesce(text.startswith("{") & parse(body).isNotNull(), F.lit(False))
+    return has_object(parse(body), "$")
 
 
 def _at(v: Column, path: str) -> Column:
@@ -57,11 +56,11 @@ def whole_number(v: Column, path: str) -> Column:
 
 
 def digit_integer(v: Column, path: str) -> Column:
-    """A JSON integer, or a string of digits (optionally signed); NULL otherwise."""
+    """A JSON integer, or a string of digits and nothing else; NULL otherwise."""
     kind = json_type(v, path)
     raw = F.try_variant_get(v, path, "string")
     return (F.when(kind.isin(*_INTEGRAL), F.try_variant_get(v, path, "bigint"))
-            .when((kind == "STRING") & raw.rlike(r"^-?[0-9]+$"), raw.try_cast("bigint")))
+            .when((kind == "STRING") & raw.rlike(r"\A[0-9]+\z"), raw.try_cast("bigint")))
 
 
 def truncated_number(v: Column, path: str) -> Column:
@@ -69,7 +68,8 @@ def truncated_number(v: Column, path: str) -> Column:
     kind = json_type(v, path)
     raw = F.try_variant_get(v, path, "string")
     numeric = kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL") | (kind == "DOUBLE")
-    value = F.when(numeric | (kind == "STRING"), raw.try_cast("double"))
+    as_text = (kind == "STRING") & raw.rlike(r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z")
+    value = F.when(numeric | as_text, raw.try_cast("double"))
     exact = F.when(kind.isin(*_INTEGRAL), F.try_variant_get(v, path, "bigint"))
     return F.coalesce(exact, F.when(~F.isnan(value), value.try_cast("bigint")))
 
@@ -79,6 +79,12 @@ def items(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "array<variant>")
 
 
+def count(v: Column, path: str) -> Column:
+    """How many items the JSON array at `path` has; 0 when it is absent or not an array."""
+    found = items(v, path)
+    return F.when(found.isNotNull(), F.size(found)).otherwise(0).cast("int")
+
+
 def has_object(v: Column, path: str) -> Column:
     """True when `path` holds a JSON object (tested without describing its contents)."""
     return F.try_variant_get(v, path, "map<string,variant>").isNotNull()

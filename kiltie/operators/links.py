@@ -23,8 +23,8 @@ ANCHOR_SCHEMA = T.ArrayType(T.StructType([
 ]))
 
 # An anchor can only start at '<a' once entities are decoded; in the stored
-# (escaped) text that is '<a', '&lt;a' or a numeric reference to '<'.
-_MAY_HOLD_ANCHOR = r"(?i)(<|&lt;?|&#0*60;?|&#x0*3c;?)a"
+# (escaped) text '<' may be a named or numeric reference, and so may the 'a'.
+_MAY_HOLD_ANCHOR = r"(?i)(<|&lt;?|&#0*60;?|&#x0*3c;?)[a&]"
 
 
 def submission_bodies(submissions: DataFrame) -> DataFrame:

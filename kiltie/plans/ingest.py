@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiltie import schemas
-from kiltie.operators.catalog import category_filter
+from kiltie.operators.catalog import CATEGORIES
 from kiltie.operators.links import body_links, direct_links, media_requests
 from kiltie.operators.loading import first_wins, missing_required
 from kiltie.plans.numbering import number_rows
@@ -73,10 +73,11 @@ def number_medias(rows: DataFrame, medias: DataFrame) -> DataFrame:
 
 def ingest_submissions(store: Store, responses: DataFrame) -> DataFrame:
     """Listing pages into submissions, and each kept child's own media link into medias."""
-    incoming = incoming_submissions(responses)
+    incoming = cut_lineage(incoming_submissions(responses))
     accepted, _ = load_submissions(store.table("submissions"), incoming)
     accepted = cut_lineage(accepted)
-    direct = direct_links(incoming).withColumn("ingest_ord", _ord(0, "run_id", "seq", "position"))
+    direct = direct_links(incoming).where(~missing_required(schemas.REQUIRED["medias"])).withColumn(
+        "ingest_ord", _ord(0, "run_id", "seq", "position"))
     new_medias = cut_lineage(number_medias(direct, store.table("medias")))
     store.append("submissions", _stamp(accepted))
     store.append("medias", new_medias)
@@ -107,7 +108,7 @@ def _blocked_media(medias: DataFrame, images: DataFrame, responses: DataFrame,
     bytes_need = work.where(F.col("route").isin("image", "bytes")) \
         .select("media_id", F.lit("image_bytes").alias("kind"), F.col("bytes_url").alias("url"))
     listed = R.album_images(medias, images, responses, labels) \
-        .select("media_id", F.lit("image_bytes").alias("kind"), "url")
+        .where(F.col("url").isNotNull()).select("media_id", F.lit("image_bytes").alias("kind"), "url")
     needs = album_need.unionByName(meta_need).unionByName(bytes_need).unionByName(listed)
     checked = needs.join(picked, ["kind", "url"], "left")
     bad = F.col("outcome").isNull() | F.col("outcome").isin(*R.BLOCKING)
@@ -144,7 +145,7 @@ def ingest_media(store: Store, responses: DataFrame) -> DataFrame:
     """Pending media links into albums, then images; unresolved media stay pending.
 
     A media waiting for a response that is not captured, fatal or throttled
-    yields nothing. Image rows are deduplicated on their metadata; the
+    yields nothing. An image listed without a link is refused alone. Image rows are deduplicated on their metadata; the
     downloaded bytes are joined to the accepted rows only, so no image payload
     passes through the first-wins shuffles.
     """
@@ -170,8 +171,7 @@ def ingest_searches(store: Store, responses: DataFrame) -> DataFrame:
     pages = search_pages(responses).select("run_id", "seq")
     results = R.search_results(responses).join(pages, ["run_id", "seq"], "left_semi") \
         .withColumn("ingest_ord", _ord("run_id", "seq", "position"))
-    kept = results.join(category_filter(results).select("ingest_ord"), "ingest_ord", "left_semi")
-    kept = kept.where(~missing_required(schemas.REQUIRED["searches"]))
+    kept = results.where(F.col("category").isin(*CATEGORIES)).where(~missing_required(schemas.REQUIRED["searches"]))
     new_rows = cut_lineage(_new_by_ord(kept, store.table("searches")))
     store.append("searches", _stamp(new_rows))
     return new_rows.select(*SEARCH_FIELDS, "run_id", "seq", "position")

@@ -13,14 +13,6 @@ from kiltie.operators import rollups as U
 from kiltie.sources import responses as S
 
 ORACLE_SQL = {
-    "album_bodies": U.ALBUM_BODIES_SQL,
-    "image_captions": U.IMAGE_CAPTIONS_SQL,
-    "image_stats": U.IMAGE_STATS_SQL,
-    "album_posts": U.ALBUM_POSTS_SQL,
-    "media_rollups": U.MEDIA_ROLLUPS_SQL,
-    "submission_media_stats": U.SUBMISSION_MEDIA_STATS_SQL,
-    "rollups": U.ROLLUPS_SQL,
-    "corpus_counts": P.CORPUS_COUNTS_SQL,
     "query_yield": P.QUERY_YIELD_SQL,
     "media_coverage": P.MEDIA_COVERAGE_SQL,
     "media_frequencies": P.MEDIA_FREQUENCIES_SQL,
@@ -39,12 +31,9 @@ ORACLE_SQL = {
     "submission_domain_checks": P.SUBMISSION_DOMAIN_CHECKS_SQL,
     "album_domain_checks": P.ALBUM_DOMAIN_CHECKS_SQL,
     "top_authors": P.TOP_AUTHORS_SQL,
-    "top_by_upvotes": P.TOP_BY_UPVOTES_SQL,
-    "top_by_comments": P.TOP_BY_COMMENTS_SQL,
     "unexpected_mimetypes": P.UNEXPECTED_MIMETYPES_SQL,
     "irregular_links": P.IRREGULAR_LINKS_SQL,
     "referential_orphans": P.REFERENTIAL_ORPHANS_SQL,
-    "subreddit_media_summary": P.SUBREDDIT_MEDIA_SUMMARY_SQL,
     "brand_description_coverage": P.BRAND_DESCRIPTION_COVERAGE_SQL,
     "submission_bodies": L.SUBMISSION_BODIES_SQL,
     "media_links": L.MEDIA_LINKS_SQL,
@@ -52,7 +41,6 @@ ORACLE_SQL = {
     "category_filter": C.CATEGORY_FILTER_SQL,
     "brand_filter": C.BRAND_FILTER_SQL,
     "first_per_product": C.FIRST_PER_PRODUCT_SQL,
-    "pending_products": C.PENDING_PRODUCTS_SQL,
     "strip_legal_signs": C.STRIP_LEGAL_SIGNS_SQL,
     "dedupe_responses": S.DEDUPE_RESPONSES_SQL,
 }

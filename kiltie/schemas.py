@@ -95,31 +95,3 @@ UNIQUE_KEYS = {
     "searches": [["ingest_ord"]],
     "products": [["id"]],
 }
-
-# JSON payload shapes. Numbers whose wire type varies are read as text and
-# converted with explicit rules (see `kiltie.functions.numbers`).
-LISTING_CHILD = _schema(
-    ("id", S), ("title", S), ("author_fullname", S), ("author", S), ("permalink", S),
-    ("url", S), ("created_utc", S), ("selftext_html", S), ("num_comments", L),
-    ("gilded", L), ("downs", L), ("ups", L), ("score", L),
-)
-LISTING = T.StructType([T.StructField("data", T.StructType([
-    T.StructField("after", S),
-    T.StructField("children", T.ArrayType(T.StructType([T.StructField("data", LISTING_CHILD)]))),
-]))])
-
-IMAGE_ITEM = _schema(
-    ("id", S), ("title", S), ("description", S), ("datetime", S), ("type", S),
-    ("link", S), ("views", S),
-)
-IMAGE_META = T.StructType([T.StructField("data", IMAGE_ITEM)])
-ALBUM = T.StructType([T.StructField("data", T.StructType(
-    IMAGE_ITEM.fields + [T.StructField("images", T.ArrayType(IMAGE_ITEM))]))])
-
-SEARCH_PAGE = T.StructType([
-    T.StructField("totalResultCount", S),
-    T.StructField("results", T.ArrayType(_schema(
-        ("brandName", S), ("productId", S), ("productName", S), ("categoryFacet", S)))),
-])
-PRODUCT_PAGE = T.StructType([T.StructField("product", T.ArrayType(_schema(
-    ("brandName", S), ("productName", S), ("defaultProductUrl", S), ("description", S))))])

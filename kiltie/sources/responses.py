@@ -146,8 +146,7 @@ def listing_pages(responses: DataFrame) -> DataFrame:
         "run_id", "seq",
         (is_ok(F.col("status")) & J.is_object(F.col("body"))).alias("_good"),
         F.try_variant_get("_v", "$.data.after", "string").alias("after"),
-        F.coalesce(F.size(J.items(F.col("_v"), "$.data.children")), F.lit(0)).cast("int")
-        .alias("n_children")))
+        J.count(F.col("_v"), "$.data.children").alias("n_children")))
     stops = pages.groupBy("run_id").agg(
         F.min(F.when(~F.col("_good"), F.col("seq"))).alias("_first_bad"),
         F.min(F.when(F.col("_good") & F.col("after").isNull(), F.col("seq"))).alias("_last"))
@@ -174,9 +173,8 @@ def search_pages(responses: DataFrame) -> DataFrame:
              .select("run_id", "seq", J.parse(F.col("body")).alias("_v")))
     pages = cut_lineage(pages.select(
         "run_id", "seq",
-        F.coalesce(F.size(J.items(F.col("_v"), "$.results")), F.lit(0)).cast("int")
-        .alias("n_results"),
-        J.digit_integer(F.col("_v"), "$.totalResultCount").alias("_total")))
+        J.count(F.col("_v"), "$.results").alias("n_results"),
+        J.whole_number(F.col("_v"), "$.totalResultCount").alias("_total")))
     totals = pages.groupBy("run_id").agg(F.min_by("_total", "seq").alias("total"))
     ranked = running_totals(pages, "run_id", ["seq"], ["n_results"]).join(totals, "run_id")
     kept = ranked.where((F.col("rank") == 1)

@@ -558,3 +558,32 @@ def outcome_counts(rows):
         at = fetched[key]
         groups[(kind, label)] = (n + 1, at if lo is None else min(lo, at), at if hi is None else max(hi, at))
     return [(k[0], k[1], n, lo, hi) for k, (n, lo, hi) in groups.items()]
+
+
+def rollups(submissions, medias, albums, images):
+    """{submission id: (albums, album views, images, caption text)} from the stored rows."""
+    captions, stats, own_albums, posts = {}, {}, {}, {}
+    for i in sorted(images, key=lambda r: (r["ingest_ord"], r["id"])):
+        stats.setdefault(i["media_id"], []).append(i)
+        if i["description"] is not None:
+            captions.setdefault(i["media_id"], []).append(i["description"])
+    for a in albums:
+        own_albums.setdefault(a["media_id"], []).append(a)
+        caption = "\n".join(captions.get(a["media_id"], []))
+        if caption:
+            body = f"{a['title'] or ''}\n{a['description'] or ''}".strip("\n")
+            posts.setdefault(a["media_id"], []).append((body + "\n" if body else "") + caption.strip("\n"))
+    out = {s["id"]: [None, None, None, []] for s in submissions}
+    add = lambda a, b: b if a is None else a if b is None else a + b
+    for m in sorted(medias, key=lambda r: r["id"]):
+        if m["submission_id"] not in out:
+            continue
+        row, found = out[m["submission_id"]], stats.get(m["id"])
+        for album in own_albums.get(m["id"], [None]):
+            for post in sorted(posts.get(m["id"], [])) or [None]:
+                row[0] = add(row[0], int(any(i["album_id"] is not None for i in found)) if found else None)
+                row[1] = add(row[1], album["views"] if album else None)
+                row[2] = add(row[2], len(found) if found else None)
+                if post is not None:
+                    row[3].append(post)
+    return {k: (a, v, n, "\n\n".join(p).strip("\n") if p else None) for k, (a, v, n, p) in out.items()}
