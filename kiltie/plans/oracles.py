@@ -9,7 +9,6 @@ from __future__ import annotations
 from kiltie.operators import catalog as C
 from kiltie.operators import links as L
 from kiltie.operators import reports as P
-from kiltie.operators import rollups as U
 from kiltie.sources import responses as S
 
 ORACLE_SQL = {
