@@ -1,6 +1,6 @@
 """Lenient HTML reading for post bodies and product descriptions.
 
-These are the per-row helpers behind the two Arrow-batched UDFs of the package.
+These are the per-row helpers behind the Arrow-batched UDFs of the package.
 They use the standard library's `html.parser` and keep a stack of open
 elements, so void elements, unclosed tags and stray end tags never fail a row.
 """
@@ -96,6 +96,31 @@ def anchors(escaped_body: str | None) -> list[tuple[int, str, str]]:
     return found
 
 
+class _TextRuns(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.runs: list[list[str]] = [[]]
+
+    def handle_starttag(self, tag, attrs):
+        self.runs.append([])
+
+    def handle_endtag(self, tag):
+        self.runs.append([])
+
+    def handle_data(self, data):
+        self.runs[-1].append(data)
+
+
+def text_runs(escaped_body: str | None) -> list[str]:
+    """The texts between the tags of an entity-escaped body, in document order."""
+    if not escaped_body:
+        return []
+    reader = _TextRuns()
+    reader.feed(html.unescape(escaped_body))
+    reader.close()
+    return ["".join(run) for run in reader.runs if run]
+
+
 def list_item_texts(description: str | None) -> list[str]:
     """Texts of the direct children of every <li>, in document order.
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from kiltie.operators import catalog as C
 from kiltie.operators import links as L
+from kiltie.operators.languages import caption_languages as count_languages
+from kiltie.operators.mentions import brand_mentions as find_mentions
+from kiltie.operators.popularity import current_popularity as latest_popularity
 from kiltie.operators import reports as P
 from kiltie.operators import rollups as U
 from kiltie.operators import views as V
@@ -190,6 +193,18 @@ def shared_album_links(spark, root):
     return P.shared_album_links(m, a, i)
 
 
+def brand_mentions(spark, root):
+    return find_mentions(*_smai(spark, root), _t(spark, root, "products"))
+
+
+def current_popularity(spark, root):
+    return latest_popularity(_t(spark, root, "submissions"), _t(spark, root, "responses"))
+
+
+def caption_languages(spark, root):
+    return count_languages(_t(spark, root, "captions"))
+
+
 def brand_description_coverage(spark, root):
     return P.brand_description_coverage(_t(spark, root, "products"))
 

@@ -1,7 +1,7 @@
 """Table and payload schemas, required columns and unique keys.
 
-The store keeps seven tables: the raw capture log `responses` and six tables
-loaded from it. `ingest_ord` replaces insertion order: it is the load-order key
+The store keeps the raw capture log `responses`, six tables loaded from it and
+`captions`, image captions as people wrote them. `ingest_ord` replaces insertion order: it is the load-order key
 on which first-wins loading and ordered text concatenation depend.
 """
 
@@ -61,6 +61,8 @@ PRODUCT_COLUMNS = _schema(
 PRODUCTS = T.StructType(PRODUCT_COLUMNS.fields + [
     T.StructField("date_created", TS), T.StructField("ingest_ord", ORD)])
 
+CAPTIONS = _schema(("caption_id", L), ("description", S))
+
 TABLES = {
     "responses": RESPONSES,
     "submissions": SUBMISSIONS,
@@ -69,6 +71,7 @@ TABLES = {
     "images": IMAGES,
     "searches": SEARCHES,
     "products": PRODUCTS,
+    "captions": CAPTIONS,
 }
 
 # The tables the ingest jobs load, in load order.

@@ -25,9 +25,9 @@ BLOCKING = ("fatal", "throttled")
 PRODUCT_API = "https://api.zappos.com/Product/"
 
 
-def _ok_bodies(responses: DataFrame, kind: str) -> DataFrame:
+def _ok_bodies(responses: DataFrame, kind: str, carry: tuple[str, ...] = ()) -> DataFrame:
     return (exchanges(responses, kind).where(is_ok(F.col("status")))
-            .select("run_id", "seq", "url", "params", J.parse(F.col("body")).alias("_v")))
+            .select("run_id", "seq", "url", "params", J.parse(F.col("body")).alias("_v"), *carry))
 
 
 def _image_fields(v, prefix: str = "$") -> list:
@@ -52,18 +52,19 @@ def conform_records(responses: DataFrame) -> DataFrame:
         J.whole_number(v, "$.data.views").alias("views"))
 
 
-def listing_submissions(responses: DataFrame) -> DataFrame:
+def listing_submissions(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One submission record per child of every successful listing page.
 
     The subreddit (the /r/NAME/ path segment) and the term (params['q']) come
     from the request and override the payload; num_comments becomes comments.
+    `carry` names response columns to keep beside each record.
     """
-    pages = _ok_bodies(responses, "listing").select(
+    pages = _ok_bodies(responses, "listing", carry).select(
         "run_id", "seq",
         F.regexp_extract(F.col("url"), r"/r/([^/?#]+)", 1).alias("_sub"),
         F.try_element_at(F.col("params"), F.lit("q")).alias("search_query"),
-        J.items(F.col("_v"), "$.data.children").alias("_children"))
-    kids = pages.select("run_id", "seq", "_sub", "search_query",
+        J.items(F.col("_v"), "$.data.children").alias("_children"), *carry)
+    kids = pages.select("run_id", "seq", "_sub", "search_query", *carry,
                         F.posexplode("_children").alias("position", "_c"))
     c = F.col("_c")
     return kids.select(
@@ -81,7 +82,7 @@ def listing_submissions(responses: DataFrame) -> DataFrame:
         J.integer(c, "$.data.ups").alias("ups"),
         J.integer(c, "$.data.score").alias("score"),
         "search_query",
-        J.text(c, "$.data.url").alias("url"))
+        J.text(c, "$.data.url").alias("url"), *carry)
 
 
 def search_results(responses: DataFrame) -> DataFrame:
