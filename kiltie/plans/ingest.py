@@ -23,7 +23,7 @@ from kiltie.operators.loading import first_wins, missing_required
 from kiltie.plans.numbering import number_rows
 from kiltie.session import cut_lineage
 from kiltie.sources import records as R
-from kiltie.sources.responses import (IMAGE_HOST_KINDS, image_payloads, listing_pages,
+from kiltie.sources.responses import (IMAGE_HOST_KINDS, download_bodies, listing_pages,
                                       search_pages)
 from kiltie.store import Store
 
@@ -96,8 +96,11 @@ def ingest_body_links(store: Store, submissions: DataFrame | None = None) -> Dat
 
 
 def _blocked_media(medias: DataFrame, images: DataFrame, responses: DataFrame,
-                   labels: DataFrame) -> DataFrame:
-    """Media ids that must stay pending: a needed response is fatal, throttled or missing."""
+                   labels: DataFrame, albums: DataFrame) -> DataFrame:
+    """Media ids that must stay pending: a needed response is fatal, throttled or missing.
+
+    `albums` are the resolved albums, whose images need their downloads.
+    """
     picked = R.picked_responses(responses, "album", "image_meta", "image_bytes") \
         .select("kind", "url", "run_id", "seq").join(labels, ["run_id", "seq"])
     work = media_requests(medias, images)
@@ -107,7 +110,7 @@ def _blocked_media(medias: DataFrame, images: DataFrame, responses: DataFrame,
         .select("media_id", F.lit("image_meta").alias("kind"), F.col("api_url").alias("url"))
     bytes_need = work.where(F.col("route").isin("image", "bytes")) \
         .select("media_id", F.lit("image_bytes").alias("kind"), F.col("bytes_url").alias("url"))
-    listed = R.album_images(medias, images, responses, labels) \
+    listed = R.listed_images(albums) \
         .where(F.col("url").isNotNull()).select("media_id", F.lit("image_bytes").alias("kind"), "url")
     needs = album_need.unionByName(meta_need).unionByName(bytes_need).unionByName(listed)
     checked = needs.join(picked, ["kind", "url"], "left")
@@ -119,10 +122,11 @@ def media_candidates(store: Store, responses: DataFrame) -> tuple[DataFrame, Dat
     """(album rows, image metadata rows) offered for loading, blocked media left out."""
     medias, images = store.table("medias"), store.table("images")
     labels = cut_lineage(R.outcome_labels(responses, IMAGE_HOST_KINDS))
-    blocked = cut_lineage(_blocked_media(medias, images, responses, labels))
-    album_rows = R.album_records(medias, images, responses, labels) \
+    albums = cut_lineage(R.resolved_albums(medias, images, responses, labels))
+    blocked = cut_lineage(_blocked_media(medias, images, responses, labels, albums))
+    album_rows = albums.drop("listed") \
         .join(blocked, "media_id", "left_anti").withColumn("ingest_ord", _ord(0, "media_id", 0))
-    in_albums = R.album_images(medias, images, responses, labels) \
+    in_albums = R.with_downloads(R.listed_images(albums), responses) \
         .withColumn("ingest_ord", _ord(0, "media_id", "position"))
     standalone = R.standalone_images(medias, images, responses, labels) \
         .withColumn("ingest_ord", _ord(1, "media_id", 0))
@@ -145,17 +149,16 @@ def ingest_media(store: Store, responses: DataFrame) -> DataFrame:
     """Pending media links into albums, then images; unresolved media stay pending.
 
     A media waiting for a response that is not captured, fatal or throttled
-    yields nothing. An image listed without a link is refused alone. Image rows are deduplicated on their metadata; the
-    downloaded bytes are joined to the accepted rows only, so no image payload
-    passes through the first-wins shuffles.
+    yields nothing. An image listed without a link is refused alone. Image rows are
+    deduplicated on their metadata; downloaded bytes are fetched for the accepted
+    rows only and written once, to the store, from where they are returned.
     """
     (new_albums, _), (accepted, _) = _load_media(store, responses)
     new_albums = cut_lineage(new_albums)
-    payloads = image_payloads(responses).select("url", "img")
-    new_images = cut_lineage(accepted.join(payloads, "url", "left"))
+    bodies = download_bodies(responses, accepted.select("url").distinct())
     store.append("albums", _stamp(new_albums))
-    store.append("images", _stamp(new_images))
-    return new_images.select(*IMAGE_FIELDS)
+    store.append("images", _stamp(accepted.join(bodies, "url", "left")))
+    return store.own_table("images").join(accepted.select("id"), "id", "left_semi").select(*IMAGE_FIELDS)
 
 
 def media_refusals(store: Store, responses: DataFrame) -> DataFrame:

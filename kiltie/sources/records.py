@@ -125,46 +125,52 @@ def _with_bodies(rows: DataFrame, responses: DataFrame, kind: str, how: str = "i
     return rows.join(bodies, ["run_id", "seq"], how)
 
 
-def _resolved_albums(medias: DataFrame, images: DataFrame, responses: DataFrame,
-                     labels: DataFrame | None = None) -> DataFrame:
+def resolved_albums(medias: DataFrame, images: DataFrame, responses: DataFrame,
+                    labels: DataFrame | None = None) -> DataFrame:
+    """One album per pending album link whose lookup succeeded, with its images in `listed`.
+
+    All typed fields are read here, so jobs that need both albums and their images
+    materialise these narrow rows and parse each body once.
+    """
     work = media_requests(medias, images).where(F.col("route") == "album") \
         .select("media_id", F.col("api_url").alias("url"))
     usable = _labelled(responses, "album", labels).where(F.col("outcome").isin(*USABLE_METADATA))
-    chosen = work.join(usable.select("url", "run_id", "seq"), "url")
-    return _with_bodies(chosen, responses, "album").select("media_id", "url", "_v") \
-        .where(J.has_object(F.col("_v"), "$.data"))
-
-
-def album_records(medias: DataFrame, images: DataFrame, responses: DataFrame,
-                  labels: DataFrame | None = None) -> DataFrame:
-    """One album per pending album link whose album lookup succeeded."""
+    chosen = work.join(usable.select("url", "run_id", "seq"), "url").drop("url")
     v = F.col("_v")
-    return _resolved_albums(medias, images, responses, labels).select(
+    listed = F.transform(J.items(v, "$.data.images"), lambda i: F.struct(
+        *_image_fields(i), J.whole_number(i, "$.views").alias("views"),
+        canonical_url(J.text(i, "$.link")).alias("url")))
+    return _with_bodies(chosen, responses, "album").where(J.has_object(v, "$.data")).select(
         "media_id", *_image_fields(v, "$.data"), J.text(v, "$.data.link").alias("url"),
-        J.whole_number(v, "$.data.views").alias("views"))
+        J.whole_number(v, "$.data.views").alias("views"), listed.alias("listed"))
 
 
-def album_images(medias: DataFrame, images: DataFrame, responses: DataFrame,
-                 labels: DataFrame | None = None) -> DataFrame:
-    """One image per element of each resolved album, with its download's type and bytes."""
-    albums = _resolved_albums(medias, images, responses, labels).select(
-        "media_id", J.text(F.col("_v"), "$.data.id").alias("album_id"),
-        J.items(F.col("_v"), "$.data.images").alias("_images"))
-    listed = albums.select("media_id", "album_id",
-                           F.posexplode("_images").alias("position", "_i"))
-    i = F.col("_i")
-    rows = listed.select(
-        "media_id", "album_id", F.col("position").cast("int").alias("position"),
-        *_image_fields(i), J.whole_number(i, "$.views").alias("views"),
-        canonical_url(J.text(i, "$.link")).alias("url"))
+def listed_images(albums: DataFrame) -> DataFrame:
+    """One image per element of each album of `resolved_albums`, without its download."""
+    return albums.select("media_id", F.col("id").alias("album_id"),
+                         F.posexplode("listed").alias("position", "_i")) \
+        .select("media_id", "album_id", F.col("position").cast("int").alias("position"), "_i.*")
+
+
+def with_downloads(listed: DataFrame, responses: DataFrame) -> DataFrame:
+    """`listed` images with the type and bytes of their downloads, NULL where those failed."""
     payloads = image_payloads(responses).select("url", "mimetype", "img",
                                                 F.lit(True).alias("_fetched"))
-    return rows.join(payloads, "url", "left").select(
-        "media_id", "album_id", "position", "id", "title", "description", "uploaded_utc",
-        "views", "url", "mimetype", "img",
+    return listed.join(payloads, "url", "left").select(
+        *listed.columns, "mimetype", "img",
         F.coalesce("_fetched", F.lit(False)).alias("has_download"))
 
 
+def album_records(medias: DataFrame, images: DataFrame, responses: DataFrame) -> DataFrame:
+    """One album per pending album link whose album lookup succeeded."""
+    return resolved_albums(medias, images, responses).drop("listed")
+
+
+def album_images(medias: DataFrame, images: DataFrame, responses: DataFrame) -> DataFrame:
+    """One image per element of each resolved album, with its download's type and bytes."""
+    return with_downloads(listed_images(resolved_albums(medias, images, responses)), responses)
+
+
 def standalone_images(medias: DataFrame, images: DataFrame, responses: DataFrame,
                       labels: DataFrame | None = None) -> DataFrame:
     """One image per pending non-album link: its id from the link, overlaid by metadata.
@@ -174,26 +180,22 @@ def standalone_images(medias: DataFrame, images: DataFrame, responses: DataFrame
     """
     work = media_requests(medias, images).where(F.col("route").isin("image", "bytes"))
     labels = labels if labels is not None else outcome_labels(responses, IMAGE_HOST_KINDS)
-    # Only usable metadata keeps its exchange key, so only those bodies are fetched.
-    usable = F.col("outcome").isin(*USABLE_METADATA)
-    meta = _labelled(responses, "image_meta", labels).select(
-        F.col("url").alias("api_url"), F.when(usable, F.col("run_id")).alias("run_id"),
-        F.when(usable, F.col("seq")).alias("seq"), F.col("outcome").alias("_meta_outcome"))
     downloads = picked_responses(responses, "image_bytes").select("run_id", "seq", "url") \
         .join(labels, ["run_id", "seq"]) \
         .select(F.col("url").alias("bytes_url"), F.col("outcome").alias("_bytes_outcome"))
     payload = image_payloads(responses).select(F.col("url").alias("bytes_url"), "mimetype", "img")
-    described = _with_bodies(work.join(meta, "api_url", "left"), responses, "image_meta", "left")
-    v = F.col("_v")
-    use_meta = (F.col("route") == "image") & F.col("_meta_outcome").isin(*USABLE_METADATA)
-    # Typed fields are read before the download joins, so the parsed document never shuffles.
-    described = described.select(
-        "media_id", "route", "bytes_url", "_meta_outcome",
-        F.coalesce(F.when(use_meta, J.text(v, "$.data.id")), F.col("resource_id")).alias("id"),
-        F.when(use_meta, J.text(v, "$.data.title")).alias("title"),
-        F.when(use_meta, J.text(v, "$.data.description")).alias("description"),
-        F.when(use_meta, J.whole_number(v, "$.data.datetime")).alias("uploaded_utc"),
-        F.when(use_meta, J.whole_number(v, "$.data.views")).alias("views"))
+    # Plain downloads have no metadata to look up, so they stay out of its joins.
+    asked = work.where(F.col("route") == "image")
+    meta = _labelled(responses, "image_meta", labels).withColumnRenamed("url", "api_url") \
+        .join(asked.select("api_url"), "api_url", "left_semi")
+    v, usable = F.col("_v"), F.col("outcome").isin(*USABLE_METADATA)
+    fields = [*_image_fields(v, "$.data"), J.whole_number(v, "$.data.views").alias("views")]
+    found = _with_bodies(meta, responses, "image_meta").select(
+        "api_url", F.col("outcome").alias("_meta_outcome"), F.when(usable, F.struct(*fields)).alias("_f")) \
+        .select("api_url", "_meta_outcome", "_f.*")
+    described = asked.join(found, "api_url", "left") \
+        .unionByName(work.where(F.col("route") == "bytes"), allowMissingColumns=True) \
+        .withColumn("id", F.coalesce("id", "resource_id"))
     joined = described.join(downloads, "bytes_url", "left").join(payload, "bytes_url", "left")
     meta_missing = (F.col("route") == "image") & F.col("_meta_outcome").isNull()
     blocked = (F.coalesce(F.col("_meta_outcome").isin(*BLOCKING), F.lit(False))

@@ -19,7 +19,7 @@ from kiltie.functions import json as J
 from kiltie.functions.http import comparable_map, header, header_integer, is_ok
 from kiltie.functions.urls import authority
 from kiltie.plans.sequences import neighbours, running_totals
-from kiltie.session import cut_lineage
+from kiltie.session import cut_lineage, saved
 
 IMAGE_HOST_KINDS = ("album", "image_meta", "image_bytes")
 CATALOG_KINDS = ("search", "product")
@@ -193,6 +193,20 @@ def image_payloads(responses: DataFrame) -> DataFrame:
         F.when(ok, F.col("body")).alias("img"))
 
 
+def download_bodies(responses: DataFrame, urls: DataFrame) -> DataFrame:
+    """(url, img) of the successful downloads of `urls`, a table of distinct URLs.
+
+    The response of each URL is picked on narrow columns. The picks are written
+    first, so Spark knows their size: while it allows a broadcast, bodies are
+    filtered where they are read and only the wanted ones cross a shuffle.
+    """
+    heads = responses.select("run_id", "seq", "kind", "url", "status")
+    picked = picked_responses(heads, "image_bytes").where(is_ok(F.col("status")))
+    wanted = saved(picked.join(urls, "url", "left_semi").select("run_id", "seq", "url"), "wanted_downloads")
+    bodies = responses.where(F.col("kind") == "image_bytes").select("run_id", "seq", F.col("body").alias("img"))
+    return bodies.join(wanted, ["run_id", "seq"]).dropDuplicates(["url"]).select("url", "img")
+
+
 # DuckDB statements of the same results, over views named like the tables.
 DEDUPE_RESPONSES_SQL = """
 select kind, url, run_id, seq, status from (

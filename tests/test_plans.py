@@ -174,3 +174,18 @@ def test_record_bodies_cross_one_shuffle_per_kind(spark, stored):
         assert _payload_exchanges(plan(R.product_records(t["searches"], t["products"], r))) == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_stored_images_take_only_their_own_download_bodies(spark, stored):
+    urls = S.image_payloads(stored["responses"]).select("url").orderBy("url").limit(60)
+    bodies = S.download_bodies(stored["responses"], urls)
+    # The few wanted downloads are broadcast to the log, so no unwanted body is sorted or shuffled.
+    assert "BroadcastHashJoin" in plan(bodies) and "SortMergeJoin" not in plan(bodies)
+    whole = S.image_payloads(stored["responses"]).where("ok").join(urls, "url", "left_semi").select("url", "img")
+    assert _rows(bodies) == _rows(whole) != []
+
+
+def test_album_bodies_are_parsed_once_for_albums_and_images(stored):
+    albums = R.resolved_albums(stored["medias"], stored["images"], stored["responses"])
+    assert sum("body:binary" in s for s in read_schemas(plan(albums))) == 1
+    assert not {"_v", "body"} & set(albums.columns)
