@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiltie.llm.decontaminate import without_leaks
 from kiltie.llm.importance_sample import importance_sample
@@ -46,8 +47,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their domain posteriors, rate and number of copies in the mix."""
-    return docs.join(mix_sources(docs, _table(spark, sf_dir, "labels")), "doc_id")
+    """Each document as often as the mix uses it, which may be never; `copy` counts from 1."""
+    mixed = docs.join(mix_sources(docs, _table(spark, sf_dir, "labels")), "doc_id").where("copies > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

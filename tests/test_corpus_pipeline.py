@@ -1,0 +1,22 @@
+"""Stages of the corpus pipeline."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+import corpus_pipeline as P
+from kiltie.llm.source_mixing import TARGETS
+
+
+def test_mixed_corpus_meets_the_targets(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    got = P.mix(spark, documents, folder).cache()
+    assert got.where("copies = 0").isEmpty()
+    assert got.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("copies").alias("copies")).where("n <> copies").isEmpty()
+    total = got.agg(F.sum("n_tokens")).first()[0]
+    for domain, wanted in TARGETS.items():
+        have = got.agg(F.sum(F.col("n_tokens") * F.col(f"p_{domain}"))).first()[0] / total
+        assert abs(have - wanted) < 0.02
