@@ -86,8 +86,9 @@ def importance_sample(documents: DataFrame, labels: DataFrame, keep: int | None
     half of them, those of quality 1 that are not toxic; the raw model on all
     documents. `keep` is the number drawn; if it is None, it is the number of
     documents whose ratio reaches the bar that separates the other half best, a
-    lost good one weighing `loss` times a junk one. `scale` turns the mean ratio into a log weight, as if every
-    text had that many n-grams, so long texts are not favoured.
+    lost good one weighing `loss` times a junk or toxic one. `scale` turns the mean
+    ratio into a log weight, as if every text had that many n-grams, so long texts
+    are not favoured.
 
     Returns doc_id, ratio, log_weight and kept. Texts without words have a NULL
     ratio and are not kept. Noise comes from a hash of `doc_id`, so a run can be
@@ -108,7 +109,7 @@ def importance_sample(documents: DataFrame, labels: DataFrame, keep: int | None
     drawable = scored.where("ratio is not null")
     if keep is None:
         rows = drawable.join(F.broadcast(known.where("judge")), "doc_id").select(
-            "ratio", (F.col("quality") == 1).alias("good")).collect()
+            "ratio", F.expr("quality = 1 and toxic = 0").alias("good")).collect()
         keep = drawable.where(F.col("ratio") >= F.lit(float(_bar([tuple(r) for r in rows], loss)))).count() \
             if good.any() else drawable.count()
     keep = min(keep, drawable.count())

@@ -20,6 +20,13 @@ def test_held_out_labels(spark):
     assert share[1] > 0.98 and share[0] < 0.12
 
 
+def test_toxic_documents_of_good_quality_are_not_kept(spark):
+    rows = [(i, "a b" if i < 60 else "t u") for i in range(120)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i >= 60)) for i in range(120)], "doc_id long, quality int, toxic int")
+    assert {r.doc_id for r in importance_sample(df, labels).where("kept").collect()} == set(range(60))
+
+
 def test_kth_largest(spark):
     rng = random.Random(1)
     values = [rng.choice([rng.gauss(0, 1), 0.5, 1e9 * rng.random()]) for _ in range(9000)]
