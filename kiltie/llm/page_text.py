@@ -14,6 +14,7 @@ import html
 import os
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,15 +35,60 @@ ASIDE_NAMES = re.compile(
     r"complementary|contentinfo)(?:$|[\s_-])", re.I)
 BLOCKS = set("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header "
              "hr html li main ol p pre section summary table tbody tfoot thead tr ul".split())
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Which open elements a tag ends, and the elements beyond which it ends none.
+SPECIAL = BLOCKS | ASIDE | {"td", "th", "caption"}
+SCOPE = {"table", "td", "th", "caption", "object", "html"}
+PARAGRAPH = ({"p"}, SCOPE | {"button"})
+STARTS = {name: [PARAGRAPH] for name in (
+    "address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hr main menu nav ol p pre section summary table ul").split()} | {
+    "li": [({"li"}, SPECIAL - {"address", "div", "p"}), PARAGRAPH],
+    "dt": [({"dt", "dd"}, SPECIAL - {"address", "div", "p"}), PARAGRAPH],
+    "dd": [({"dt", "dd"}, SPECIAL - {"address", "div", "p"}), PARAGRAPH],
+    "td": [({"td", "th"}, {"table", "tr"})], "th": [({"td", "th"}, {"table", "tr"})], "tr": [({"tr"}, {"table"})]} | {
+    name: [({"thead", "tbody", "tfoot"}, {"table"})] for name in ("thead", "tbody", "tfoot")}
+ENDS = {name: {"table"} for name in ("table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption")} | {
+    "li": SCOPE | {"ul", "ol"}, "p": PARAGRAPH[1], "body": set(), "html": set()}
+
+
+class OpenElements:
+    """Names of the elements open at a place in a page, also where HTML lets end tags be left out."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.count: Counter[str] = Counter()
+
+    def start(self, name: str) -> None:
+        self.names.append(name)
+        self.count[name] += 1
+
+    def end(self, closing: bool, name: str) -> None:
+        """End what a tag ends: by its name if it is an end tag, else by what can't hold it."""
+        rules = [({name}, ENDS.get(name, SCOPE if name in SPECIAL else SPECIAL))] if closing else STARTS.get(name, ())
+        for ended, beyond in rules:
+            if not any(self.count[n] for n in ended):
+                continue
+            for k in range(len(self.names) - 1, -1, -1):
+                if self.names[k] in ended:
+                    self.count.subtract(self.names[k:])
+                    del self.names[k:]
+                    break
+                if self.names[k] in beyond:
+                    break
 
 
 def page_blocks(page: str | None) -> tuple[list[str], bool]:
-    """The text blocks of a page outside elements set apart, and whether its markup names an article."""
+    """The text blocks of a page outside elements set apart, and whether its markup names an article.
+
+    An element set apart ends at its end tag, or where HTML implies its end: at a
+    tag that it can't hold, or at the end of an element around it.
+    """
     page = HIDDEN.sub(" ", page or "")
     found: dict[str, list[str]] = {"article": [], "main": [], "": []}
     seen, depth = set(), {"article": 0, "main": 0}
     part: list[str] = []
-    skipped, nested, at = "", 0, 0
+    inside, skipped, at = OpenElements(), -1, 0
 
     def flush() -> None:
         text = " ".join("".join(part).split())
@@ -53,24 +99,32 @@ def page_blocks(page: str | None) -> tuple[list[str], bool]:
                 if depth[name]:
                     found[name].append(text)
     for tag in TAG.finditer(page):
-        if not skipped:
+        if skipped < 0:
             part.append(html.unescape(page[at:tag.start()]))
         at = tag.end()
         closing, name = tag[1], (tag[2] or "").lower()
-        if skipped:
-            if name == skipped and not (tag[3] or "").endswith("/"):
-                nested += -1 if closing else 1
-                if not nested:
-                    skipped = ""
-            continue
-        if not closing and name not in ("body", "html", "main", "br", "img", "input", "hr", "meta", "link"):
+        inside.end(bool(closing), name)
+        holds = name and not closing and name not in VOID and not tag[3].endswith("/")
+        if skipped >= 0:
+            left = len(inside.names)
+            if left > skipped:
+                if holds:
+                    inside.start(name)
+                continue
+            own, skipped = closing and left == skipped, -1
+            if own:
+                continue
+        if not closing and name not in VOID and name not in ("body", "html", "main"):
             labels = " ".join("".join(m) for m in NAMES.findall(tag[3])) if tag[3] else ""
             outside = name == "header" and not (depth["article"] or depth["main"])
             if name in ASIDE or outside or labels and ASIDE_NAMES.search(labels):
                 flush()
-                if not tag[3].endswith("/"):
-                    skipped, nested = name, 1
+                if holds:
+                    skipped = len(inside.names)
+                    inside.start(name)
                 continue
+        if holds:
+            inside.start(name)
         if name in BLOCKS:
             flush()
             if name in depth:
@@ -78,7 +132,7 @@ def page_blocks(page: str | None) -> tuple[list[str], bool]:
                 depth[name] = max(0, depth[name] + (-1 if closing else 1))
         elif name in ("br", "td", "th"):
             part.append(" ")
-    if not skipped:
+    if skipped < 0:
         part.append(html.unescape(page[at:]))
     flush()
     named = next((n for n in ("article", "main") if n in seen), "")

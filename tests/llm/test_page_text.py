@@ -19,6 +19,21 @@ def test_blocks():
     assert page_blocks("a < b <p class=\"x>y\">c<") == (["a < b", "c<"], False)
 
 
+def test_elements_set_apart_end_where_html_implies_it():
+    for page, blocks in {
+        '<ul><li class="menu-item">Home<li>About</ul><p>Text': ["About", "Text"],
+        '<ul><li class="menu-item"><b>Home</ul><p>Text': ["Text"],
+        '<div><p class="ad">Buy<p>One</div>Two': ["One", "Two"],
+        '<div><p class="ad">Buy <b>now</b></div>Two': ["Two"],
+        '<p class="ad">Buy<h2>Title</h2>': ["Title"],
+        '<ul><li class="ad">Buy<ul><li>a<li>b</ul>c<li>Two</ul>': ["Two"],
+        '<table><tr><td class="ad">Buy<td>One<tr><td>Two</table>': ["One", "Two"],
+        '<div class="ad"><embed class="ad"><p>Buy</p></b></div>One': ["One"],
+        'One<embed class="ad"> two <source class="ad"> three': ["One two three"],
+    }.items():
+        assert page_blocks(page) == (blocks, False), page
+
+
 def test_common_lines():
     def longest(a, b):
         table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
