@@ -3,13 +3,14 @@
 No document belongs wholly to one domain. A softmax classifier, fitted on the
 table of labels, gives each document a posterior over domains, and its tokens
 count towards every domain by that posterior. Rates say how often each document
-is used. They are the nonnegative rates nearest to 1 whose expected domain token
-totals come closest to the targets in the least-squares sense, found by
-projected gradient steps.
-
-A step needs only the total of each domain. So the documents stay where they are:
-each iteration sends one number per domain to all tasks, and a document's rate is
-an expression of its posterior and the steps so far.
+is used. They are nonnegative and minimise the squared misses of the expected
+domain token totals plus a small weight times the squared distance of the rates
+from 1. So a target that the documents can't meet is approached, but never by
+repeating a few of them many times.
+
+The best rates follow from one number per domain, found by Newton steps that need
+only totals over all documents. So the documents stay where they are, and a
+document's rate is an expression of its posterior.
 """
 
 from __future__ import annotations
@@ -116,45 +117,47 @@ def domain_posteriors(documents: DataFrame, labels: DataFrame, sample: int = 10_
         _posteriors(weights), "doc_id long, n_tokens long, " + ", ".join(f"p_{d} double" for d in DOMAINS))
 
 
-def _rate(steps: list[np.ndarray]) -> Column:
-    """The rate after these steps, each followed by the projection to nonnegative rates."""
-    rate = F.lit(1.0)
-    for step in steps:
-        move = reduce(lambda a, b: a + b, [F.col(f"p_{d}") * F.lit(float(s)) for d, s in zip(DOMAINS, step)])
-        rate = F.greatest(rate - move, F.lit(0.0))
-    return rate
+def _rate(push: np.ndarray) -> Column:
+    """The rate of a document if each domain pushes rates down by `push` times its posterior."""
+    return F.greatest(reduce(lambda a, b: a - b, [F.col(f"p_{d}") * F.lit(float(s)) for d, s in zip(DOMAINS, push)],
+                             F.lit(1.0)), F.lit(0.0))
 
 
 def fit_rates(posteriors: DataFrame, targets: dict[str, float] | None = None, most: int = 40,
-              within: float = 1e-3) -> Column:
+              within: float = 1e-3, even: float = 1e-4) -> Column:
     """The rate of each row of `posteriors`, as an expression over its columns.
 
     `targets` gives each domain's share of all tokens; shares are scaled to sum to
-    one. Steps end when no domain misses its target by over `within` of all
-    tokens, when they no longer help, or after `most`. Each step is scaled by the
-    curvature over the documents still in use, so few are needed.
+    one. `even` weighs the mean squared distance of rates from 1 against the squared
+    misses. Steps end when the totals are within `within` of all tokens from the
+    best ones, or after `most`. A step that overshoots is halved.
     """
     targets = targets or TARGETS
     wanted = np.array([max(0.0, targets.get(d, 0.0)) for d in DOMAINS])
-    tokens = [F.col("n_tokens") * F.col(f"p_{d}") for d in DOMAINS]
     n = len(DOMAINS)
     total = posteriors.agg(F.sum("n_tokens")).first()[0]
     if not total or not wanted.sum():
         return F.lit(1.0)
-    steps, least, best = [], np.inf, 0
-    while len(steps) < most:
-        rate = _rate(steps)
-        used = F.when(F.col("_rate") > 0, 1.0).otherwise(0.0)
-        *have, = posteriors.withColumn("_rate", rate).agg(*[F.sum(F.col("_rate") * t) for t in tokens], *[
-            F.sum(used * tokens[i] * F.col(f"p_{DOMAINS[j]}")) for i in range(n) for j in range(n)]).first()
-        have, curve = np.array(have[:n], dtype=float) / total, np.array(have[n:], dtype=float).reshape(n, n) / total
-        miss = have - wanted / wanted.sum()
-        if miss @ miss < least:
-            least, best = float(miss @ miss), len(steps)
-        if np.abs(miss).max() <= within or len(steps) - best >= 10:
+    wanted = wanted / wanted.sum()
+    tokens = [F.col("n_tokens") * F.col(f"p_{d}") for d in DOMAINS]
+    used = F.when(F.col("_rate") > 0, 1.0).otherwise(0.0)
+    push, step, least = np.zeros(n), np.zeros(n), np.inf
+    for _ in range(most):
+        sums = np.array(posteriors.withColumn("_rate", _rate(push + step)).agg(
+            F.sum(F.col("_rate") * F.col("_rate") * F.col("n_tokens")), *[F.sum(F.col("_rate") * t) for t in tokens],
+            *[F.sum(used * tokens[i] * F.col(f"p_{DOMAINS[j]}")) for i in range(n) for j in range(n)]).first(),
+            dtype=float) / total
+        tried = push + step
+        height = sums[0] / 2 + wanted @ tried + even * tried @ tried / 2
+        if height > least:
+            step = step / 2
+            continue
+        push, least = tried, height
+        slope = sums[1:n + 1] - wanted - even * push
+        if np.abs(slope).max() <= within:
             break
-        steps.append(np.linalg.pinv(curve, rcond=1e-9, hermitian=True) @ miss)
-    return _rate(steps[:best])
+        step = np.linalg.solve(sums[n + 1:].reshape(n, n) + even * np.eye(n), slope)
+    return _rate(push)
 
 
 def mix_sources(documents: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
