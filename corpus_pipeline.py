@@ -3,6 +3,9 @@
 Each stage works on all documents the one before kept. Between stages they are
 written as Parquet to the session's shared checkpoint folder, so a lost executor
 never sends work back to an earlier stage.
+
+The first stage numbers the rows, and all stages tell them apart by that number.
+So documents may lack a doc_id or share one.
 """
 
 from __future__ import annotations
@@ -24,21 +27,34 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a number of its own for each row, stored so that it never changes."""
+    return docs if ROW in docs.columns else saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that importance resampling draws as like those labelled good."""
-    drawn = importance_sample(docs, _table(spark, sf_dir, "labels")).where("kept").select("doc_id")
-    return docs.join(drawn, "doc_id", "left_semi")
+    docs = _numbered(docs)
+    drawn = importance_sample(docs, _table(spark, sf_dir, "labels"), ids=("doc_id", ROW)).where("kept").select(ROW)
+    return docs.join(drawn, ROW, "left_semi")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
-    first = near_duplicates(docs, shingle=3, max_bits=2).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Of each group of near-duplicates, one row: that with the smallest doc_id, if any has one."""
+    docs = _numbered(docs)
+    groups = near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text"), shingle=3, max_bits=2).select(
+        F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return without_leaks(docs, _table(spark, sf_dir, "benchmark"))
+    return without_leaks(_numbered(docs), _table(spark, sf_dir, "benchmark"), ROW)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +64,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix uses it, which may be never; `copy` counts from 1."""
-    mixed = docs.join(mix_sources(docs, _table(spark, sf_dir, "labels")), "doc_id").where("copies > 0")
+    docs = _numbered(docs)
+    rates = mix_sources(docs, _table(spark, sf_dir, "labels"), ids=("doc_id", ROW)).drop("doc_id")
+    mixed = docs.join(rates, ROW).where("copies > 0").drop(ROW)
     return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
 
 

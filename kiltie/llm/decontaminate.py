@@ -151,6 +151,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0
         "doc_id", "item_id", "best.score", (-F.col("best")["col2"]).alias("start_word"), "best.end_word")
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """`documents` without those that hold a benchmark item."""
-    return documents.join(benchmark_leaks(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+def without_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
+    """`documents` without those that hold a benchmark item; the long column `key` tells rows apart."""
+    leaks = benchmark_leaks(documents.select(F.col(key).alias("doc_id"), "text"), benchmark)
+    return documents.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti")

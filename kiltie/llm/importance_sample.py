@@ -9,7 +9,7 @@ their weights.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +38,13 @@ def log_ratio(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
     return log_share(target) - log_share(raw)
 
 
-def _weights(ratio: np.ndarray):
+def _weights(ratio: np.ndarray, ids: Sequence[str]):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, text, bucket in grams(batch.column("text")):
                 count = np.bincount(text, minlength=len(rows))
                 total = np.bincount(text, weights=ratio[bucket], minlength=len(rows))
-                yield pa.record_batch({
-                    "doc_id": batch.column("doc_id")[rows.start:rows.stop],
+                yield pa.record_batch({n: batch.column(n)[rows.start:rows.stop] for n in ids} | {
                     "ratio": pa.array(total / np.maximum(count, 1), mask=count == 0)})
     return read
 
@@ -79,7 +78,7 @@ def _bar(known: list[tuple[float, bool]], loss: float) -> float:
 
 
 def importance_sample(documents: DataFrame, labels: DataFrame, keep: int | None = None, sample: int = 20_000,
-                      scale: float = 300.0, loss: float = 5.0) -> DataFrame:
+                      scale: float = 300.0, loss: float = 5.0, ids: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Each document's importance ratio and whether it was drawn.
 
     At most twice `sample` labelled rows are used. The target model is counted on
@@ -90,12 +89,13 @@ def importance_sample(documents: DataFrame, labels: DataFrame, keep: int | None
     ratio into a log weight, as if every text had that many n-grams, so long texts
     are not favoured.
 
-    Returns doc_id, ratio, log_weight and kept. Texts without words have a NULL
-    ratio and are not kept. Noise comes from a hash of `doc_id`, so a run can be
-    repeated. Without labelled good rows every text with words is kept.
+    Returns the columns `ids`, ratio, log_weight and kept. `ids` are long columns,
+    doc_id first; more of them tell rows with a NULL or repeated doc_id apart. Texts
+    without words have a NULL ratio and are not kept. Noise comes from a hash of the
+    first id that is not NULL, so a run can be repeated. Without labelled good rows every text with words is kept.
     """
     ship_package(documents.sparkSession)
-    documents = documents.select("doc_id", "text")
+    documents = documents.select(*ids, "text")
     known = saved(labelled_sample(labels, sample).withColumn(
         "judge", F.pmod(F.xxhash64("doc_id", F.lit("judge")), F.lit(2)) == 0), "labelled")
     target = known.where("quality = 1 and toxic = 0 and not judge").select("doc_id", F.lit(True).alias("target")).distinct()
@@ -103,8 +103,8 @@ def importance_sample(documents: DataFrame, labels: DataFrame, keep: int | None
     totals = summed(marked.mapInArrow(_counts, "values binary"))
     raw, good = totals.reshape(2, BUCKETS) if totals is not None else np.zeros((2, BUCKETS))
     ratio = log_ratio(raw, good) if good.any() else np.zeros(BUCKETS)
-    scored = documents.mapInArrow(_weights(ratio), "doc_id long, ratio double")
-    uniform = (F.pmod(F.xxhash64("doc_id", F.lit("gumbel")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    scored = documents.mapInArrow(_weights(ratio, ids), "".join(f"{n} long, " for n in ids) + "ratio double")
+    uniform = (F.pmod(F.xxhash64(F.coalesce(*ids), F.lit("gumbel")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     scored = saved(scored.withColumn("log_weight", F.col("ratio") * scale - F.log(-F.log(uniform))), "weights")
     drawable = scored.where("ratio is not null")
     if keep is None:

@@ -15,7 +15,7 @@ document's rate is an expression of its posterior.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -90,18 +90,19 @@ def _scores(weights: np.ndarray, row: np.ndarray, bucket: np.ndarray, rows: int)
     return np.stack([np.bincount(row, weights[bucket, k], minlength=rows) for k in range(len(DOMAINS))], axis=1)
 
 
-def _posteriors(weights: np.ndarray):
+def _posteriors(weights: np.ndarray, ids: Sequence[str]):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, tokens, text, bucket in _present(batch.column("text")):
                 share = _softmax(_scores(weights, text, bucket, len(rows)) + weights[-1])
-                yield pa.record_batch({"doc_id": batch.column("doc_id")[rows.start:rows.stop], "n_tokens": pa.array(tokens)}
+                yield pa.record_batch({n: batch.column(n)[rows.start:rows.stop] for n in ids} | {"n_tokens": pa.array(tokens)}
                                       | {f"p_{d}": pa.array(share[:, k].copy()) for k, d in enumerate(DOMAINS)})
     return read
 
 
-def domain_posteriors(documents: DataFrame, labels: DataFrame, sample: int = 10_000) -> DataFrame:
-    """doc_id, n_tokens and p_{domain} of each document.
+def domain_posteriors(documents: DataFrame, labels: DataFrame, sample: int = 10_000,
+                      ids: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns `ids`, n_tokens and p_{domain} of each document.
 
     The classifier is fitted on at most twice `sample` labelled rows. Without any,
     every domain is equally likely.
@@ -113,8 +114,8 @@ def domain_posteriors(documents: DataFrame, labels: DataFrame, sample: int = 10_
         _features, "domain int, buckets array<int>").toArrow()
     texts = [np.asarray(x.values) for x in rows.column("buckets")]
     weights = fit_classifier(texts, rows.column("domain").to_numpy()) if texts else np.zeros((BUCKETS + 1, len(DOMAINS)))
-    return documents.select("doc_id", "text").mapInArrow(
-        _posteriors(weights), "doc_id long, n_tokens long, " + ", ".join(f"p_{d} double" for d in DOMAINS))
+    return documents.select(*ids, "text").mapInArrow(
+        _posteriors(weights, ids), "".join(f"{n} long, " for n in ids) + "n_tokens long, " + ", ".join(f"p_{d} double" for d in DOMAINS))
 
 
 def _rate(push: np.ndarray) -> Column:
@@ -160,15 +161,17 @@ def fit_rates(posteriors: DataFrame, targets: dict[str, float] | None = None, mo
     return _rate(push)
 
 
-def mix_sources(documents: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
+def mix_sources(documents: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None,
+                ids: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Posterior, rate and whole number of copies of each document.
 
-    Returns doc_id, n_tokens, p_{domain}, rate and copies. `copies` rounds the rate
-    up or down by a hash of `doc_id`, so that totals hold on average and a run can
-    be repeated. Texts without words have no tokens; they keep the rate of their
+    Returns the columns `ids`, n_tokens, p_{domain}, rate and copies. `ids` are long
+    columns, doc_id first; more of them tell rows with a NULL or repeated doc_id
+    apart. `copies` rounds the rate up or down by a hash of the first id that is not
+    NULL, so that totals hold on average and a run can be repeated. Texts without words have no tokens; they keep the rate of their
     posterior.
     """
-    posteriors = saved(domain_posteriors(documents, labels), "posteriors")
-    part = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 52)) / float(1 << 52)
+    posteriors = saved(domain_posteriors(documents, labels, ids=ids), "posteriors")
+    part = F.pmod(F.xxhash64(F.coalesce(*ids), F.lit("copies")), F.lit(1 << 52)) / float(1 << 52)
     return posteriors.withColumn("rate", fit_rates(posteriors, targets)).withColumn(
         "copies", F.floor(F.col("rate") + part))

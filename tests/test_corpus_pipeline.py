@@ -20,3 +20,19 @@ def test_mixed_corpus_meets_the_targets(spark):
     for domain, wanted in TARGETS.items():
         have = got.agg(F.sum(F.col("n_tokens") * F.col(f"p_{domain}"))).first()[0] / total
         assert abs(have - wanted) < 0.02
+
+
+def test_null_and_repeated_ids_in_all_stages(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    stored = spark.read.parquet(f"{folder}/documents.parquet")
+    nameless = stored.where("doc_id % 4 = 1").withColumn("doc_id", F.lit(None).cast("long"))
+    docs = stored.where("doc_id % 4 <> 1").union(stored.where("doc_id % 4 = 2")).union(nameless)
+    seen = {}
+    for name, stage in P.STAGES:
+        docs = P.saved(stage(spark, docs, folder), name)
+        seen[name] = {(r.doc_id, r.text): r.n for r in docs.groupBy("doc_id", "text").agg(F.count("*").alias("n")).collect()}
+        assert sum(i is None for i, _ in seen[name]) > 0.15 * len(seen[name]), name
+    assert any(n == 2 for n in seen["quality"].values())
+    assert set(seen["near_duplicates"].values()) == set(seen["secrets"].values()) == {1}
+    assert docs.groupBy("doc_id", "text").agg(F.count("*").alias("n"), F.max("copies").alias("copies")).where(
+        "n <> copies").isEmpty()
