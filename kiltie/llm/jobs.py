@@ -10,6 +10,7 @@ from kiltie.llm.decontaminate import benchmark_leaks
 from kiltie.llm.importance_sample import importance_sample
 from kiltie.llm.language_model import every_tenth, score_texts
 from kiltie.llm.page_text import main_text
+from kiltie.llm.personal_data import personal_data_report
 from kiltie.llm.repeated_passages import remove_repeated_passages
 from kiltie.llm.secret_scan import secret_report
 from kiltie.llm.simhash import near_duplicates
@@ -74,3 +75,8 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document for the corpus to reach its domain targets."""
     return mix_sources(_table(spark, folder, "documents"), _table(spark, folder, "labels")).withColumn(
         "rate", F.round("rate", 6))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document."""
+    return personal_data_report(_table(spark, folder, "documents"))
