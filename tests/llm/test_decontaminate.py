@@ -54,6 +54,36 @@ def test_edited_copies(spark):
     assert D.benchmark_leaks(df.limit(0), benchmark).count() == 0 == D.benchmark_leaks(df, benchmark.limit(0)).count()
 
 
+def test_a_shared_phrase_is_no_seed(spark):
+    rng = random.Random(3)
+    phrase = "which of the following is true".split()
+    text = lambda name, n: " ".join(phrase + [f"{name}{rng.randrange(10**6)}" for _ in range(n)])
+    items = [(i, text("item", 6 + i % 30)) for i in range(300)]
+    rows = [(i, text("doc", 40)) for i in range(300)]
+    kept = items[29][1].split()
+    edited = kept[:6] + [w if k % 5 else "other" for k, w in enumerate(kept[6:], 1)]
+    rows += [(1000 + i, f"a{i} {' '.join(kept)} b{i}") for i in range(50)]
+    rows += [(2000 + i, f"a{i} {' '.join(edited)} b{i}") for i in range(50)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    near = {(r.doc_id, r.item_id) for r in D.candidates(df, benchmark, 0.7).collect()}
+    assert near == {(i, 29) for i, _ in rows[300:]}
+    assert {(r.doc_id, r.item_id) for r in D.benchmark_leaks(df, benchmark).collect()} == near
+
+
+def test_seeds_keep_every_copy_with_changed_words():
+    rng = random.Random(4)
+    for _ in range(3000):
+        length = rng.randrange(3, 45)
+        size = D.SIZES[length >= D.SHORT]
+        copy = [k if rng.random() > 0.15 else None for k in range(length)]
+        shared = [k for k in range(length - size + 1) if None not in copy[k:k + size]]
+        score = D.align(list(map(str, range(length))), list(map(str, copy)))[0] / length
+        often = [rng.choice([1, 5, 1000]) for _ in range(length - size + 1)]
+        seeds = D.rare_runs(often, list(range(length - size + 1)), size, length, 0.7)
+        assert score < 0.7 or set(seeds) & set(shared), (length, copy)
+
+
 def test_stored_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
