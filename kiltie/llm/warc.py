@@ -1,7 +1,9 @@
 """Write web pages as WARC archives, and read them back.
 
 Records are sorted by page and dealt to shards of about equal size by exact
-running totals, so the same pages always give the same files. A shard is a run of
+running totals, so the same pages always give the same files. What a record needs
+to know of other pages is found on narrow rows first; these meet the pages in the
+one shuffle that brings each page to its shard. A shard is a run of
 gzip members, one a record, and starts a new file when the compressed size passes
 a limit. Tasks write under temporary names; only once all have finished are the
 files that the successful attempts reported renamed, and last a manifest lists
@@ -22,13 +24,15 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from kiltie.plans.sequences import running_totals
 from kiltie.session import saved, ship_package
 
 #: Payloads shorter than this are always stored whole.
 LEAST_SHARED = 100
-#: Ranges of page_id whose sizes are summed to deal pages to shards.
-SPOTS = 1 << 16
+#: Shards an archive has at most; larger ones hold more.
+MOST_SHARDS = 100_000
 ROWS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
                   ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                   ("html", pa.string())])
@@ -66,8 +70,13 @@ def _write(folder: str, roll: int, date: str):
             if out:
                 out.close()
                 done.append({"shard": shard, "number": number, "temporary": name, "bytes": size, "records": records})
+        about = None
         for batch in batches:
             for page in batch.to_pylist():
+                if page["payload_digest"]:
+                    about = page
+                    continue
+                page = about | {"url": page["url"], "html": page["html"]}
                 if out is None or page["shard"] != shard or size >= roll:
                     close()
                     number = number + 1 if page["shard"] == shard else 0
@@ -99,17 +108,14 @@ def describe(pages: DataFrame) -> DataFrame:
         F.when(F.col("first_page") != F.col("page_id"), F.col("first_page")).alias("refers_to"))
 
 
-def _shards(about: DataFrame, shard_bytes: int) -> DataFrame:
-    """page_id range (`spot`) to shard: ranges of equal width, put together by their exact sizes."""
-    low, high = about.agg(F.min("page_id"), F.max("page_id")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // SPOTS))
+def shard_borders(about: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The first page_id of each shard: a new one starts about every `shard_bytes` of stored payload."""
     stored = F.when(F.col("refers_to").isNull(), F.col("payload_bytes")).otherwise(0) + 500
-    placed = about.withColumn("spot", F.floor((F.col("page_id") - F.lit(low or 0)) / F.lit(width)))
-    sizes = sorted(placed.groupBy("spot").agg(F.sum(stored)).collect())
-    before = np.cumsum([0] + [n for _, n in sizes]) // shard_bytes
-    table = about.sparkSession.createDataFrame(
-        [(spot, int(shard)) for (spot, _), shard in zip(sizes, before)], "spot long, shard long")
-    return placed.join(F.broadcast(table), "spot").drop("spot")
+    sizes = about.select(F.lit(0).alias("archive"), "page_id", stored.alias("size"))
+    shard_bytes = max(shard_bytes, (sizes.agg(F.sum("size")).first()[0] or 0) // MOST_SHARDS + 1)
+    placed = running_totals(sizes, "archive", ["page_id"], ["size"])
+    first = placed.groupBy(F.floor(F.col("before_size") / shard_bytes)).agg(F.min("page_id").alias("page_id"))
+    return np.sort(first.select("page_id").toArrow().column(0).to_numpy())
 
 
 def write_archive(pages: DataFrame, folder: str, shard_bytes: int = 16 << 20, roll: int = 256 << 20,
@@ -122,12 +128,17 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = 16 << 20, ro
     """
     ship_package(pages.sparkSession)
     pages = pages.select("page_id", "url", "html")
-    about = _shards(saved(describe(pages), "payloads"), shard_bytes)
+    about = saved(describe(pages), "payloads")
+    borders = shard_borders(about, shard_bytes)
+
+    @F.arrow_udf(T.LongType())
+    def shard(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(borders, ids.to_numpy(), "right") - 1)
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
-    rows = about.join(pages, "page_id").withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html")))
-    shards = about.agg(F.max("shard")).first()[0] or 0
-    files = rows.repartitionByRange(shards + 1, "shard").sortWithinPartitions("shard", "page_id").mapInArrow(
+    rows = about.unionByName(pages, allowMissingColumns=True).withColumn("shard", shard("page_id"))
+    files = rows.repartitionById(max(1, len(borders)), F.col("shard").cast("int")).sortWithinPartitions(
+        "page_id", F.col("payload_digest").isNull()).mapInArrow(
         _write(folder, roll, date), "shard long, number long, temporary string, bytes long, records long").collect()
     listed = []
     for file in sorted(files):
