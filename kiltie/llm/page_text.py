@@ -1,38 +1,46 @@
-"""Main text of web pages, by markup where it tells and by page differencing where not.
-
-Where a page marks its article, the text of that element is taken. On other pages
-what belongs to the site is found by comparison: pages are ordered by URL path
-within their host, each is aligned with its nearest neighbour line by line
-(longest common subsequence), and lines that both share are deleted. Menus,
-notices, adverts, forms and comments are recognised by their elements and names
-on every page.
+"""Main text of web pages, by comparing neighbouring pages of a site and by markup.
+
+Pages are ordered by URL path within their host, and each is aligned with the
+nearest ones before and after it, line by line (longest common subsequence). A
+line that most of them share belongs to the site, not to the page. A neighbour
+that shares nearly all of a page's text is a copy of it and has no say.
+
+Elements that never hold an article, such as menus, adverts, forms and comments,
+are set apart by their names. If the rest of a page has an `article` or `main`
+element, the one with most of the unshared text is taken whole, for a paragraph
+that two articles have in common is part of both. On other pages the shared lines
+are deleted.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
-import os
 import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiltie.plans.sequences import neighbours
+from kiltie.plans.sequences import running_totals
 from kiltie.session import saved, ship_package
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|textarea|title)\b.*?</\1\s*>", re.S | re.I)
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-# Elements that never hold the article's text, and the words in class, id or role that say the same.
+# Elements set apart, and the words in class, id or role that say the same.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "iframe", "svg", "dialog", "menu", "object"}
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"comments?|replies|respond|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|share|sharing|social|related|"
-    r"complementary|contentinfo)(?:$|[\s_-])", re.I)
+# Never the article, however much text they hold.
+NEVER = set("nav navbar navigation breadcrumb breadcrumbs ad ads advert adverts advertisement advertising sponsor sponsored cookie "
+            "cookies consent comment comments reply replies respond".split())
+ASIDE_NAMES = NEVER | set("promo promotion banner notice popup modal newsletter subscribe sidebar menu footer share sharing social "
+                          "related complementary contentinfo".split())
+# Beside such a word a name tells of the page's layout, as in `no-sidebar`.
+LAYOUT = set("no not has with without hide hidden show is".split())
 BLOCKS = set("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header "
              "hr html li main ol p pre section summary table tbody tfoot thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -78,65 +86,100 @@ class OpenElements:
                     break
 
 
-def page_blocks(page: str | None) -> tuple[list[str], bool]:
-    """The text blocks of a page outside elements set apart, and whether its markup names an article.
+class Block(NamedTuple):
+    """A block of text, the marked elements around it, and the elements set apart around it, outermost first."""
+
+    text: str
+    marks: int
+    apart: tuple[int, ...]
+
+
+MAIN, ARTICLE = 1, 2
+
+
+def _set_apart(name: str, attributes: str, outside: bool) -> str | None:
+    """What sets an element apart, if anything."""
+    if name in ASIDE or name == "header" and outside:
+        return name
+    for found in NAMES.findall(attributes) if attributes else ():
+        for label in "".join(found).lower().split():
+            parts = re.split("[_-]+", label)
+            if not LAYOUT.intersection(parts) and (own := ASIDE_NAMES.intersection(parts)):
+                return min(own, key=lambda n: (n not in NEVER, n))
+    return None
+
 
-    An element set apart ends at its end tag, or where HTML implies its end: at a
-    tag that it can't hold, or at the end of an element around it.
+def page_blocks(page: str | None) -> tuple[list[Block], list[str]]:
+    """The text blocks of a page, and what set apart each of its elements set apart.
+
+    Such an element ends at its end tag, or where HTML implies its end: at a tag
+    that it can't hold, or at the end of an element around it.
     """
     page = HIDDEN.sub(" ", page or "")
-    found: dict[str, list[str]] = {"article": [], "main": [], "": []}
-    seen, depth = set(), {"article": 0, "main": 0}
+    blocks: list[Block] = []
+    reasons: list[str] = []
+    apart: list[tuple[int, int]] = []
     part: list[str] = []
-    inside, skipped, at = OpenElements(), -1, 0
+    inside, at = OpenElements(), 0
 
     def flush() -> None:
         text = " ".join("".join(part).split())
         part.clear()
         if text:
-            found[""].append(text)
-            for name in depth:
-                if depth[name]:
-                    found[name].append(text)
+            marks = MAIN * (inside.count["main"] > 0) + ARTICLE * (inside.count["article"] > 0)
+            blocks.append(Block(text, marks, tuple(number for _, number in apart)))
     for tag in TAG.finditer(page):
-        if skipped < 0:
-            part.append(html.unescape(page[at:tag.start()]))
+        part.append(html.unescape(page[at:tag.start()]))
         at = tag.end()
-        closing, name = tag[1], (tag[2] or "").lower()
-        inside.end(bool(closing), name)
-        holds = name and not closing and name not in VOID and not tag[3].endswith("/")
-        if skipped >= 0:
-            left = len(inside.names)
-            if left > skipped:
-                if holds:
-                    inside.start(name)
-                continue
-            own, skipped = closing and left == skipped, -1
-            if own:
-                continue
-        if not closing and name not in VOID and name not in ("body", "html", "main"):
-            labels = " ".join("".join(m) for m in NAMES.findall(tag[3])) if tag[3] else ""
-            outside = name == "header" and not (depth["article"] or depth["main"])
-            if name in ASIDE or outside or labels and ASIDE_NAMES.search(labels):
+        closing, name = bool(tag[1]), (tag[2] or "").lower()
+        if name in BLOCKS or name in ASIDE:
+            flush()
+        inside.end(closing, name)
+        while apart and len(inside.names) <= apart[-1][0]:
+            flush()
+            apart.pop()
+        if closing or not name:
+            continue
+        holds = name not in VOID and not tag[3].endswith("/")
+        if holds and name not in ("body", "html", "main"):
+            reason = _set_apart(name, tag[3], not (inside.count["article"] or inside.count["main"]))
+            if reason:
                 flush()
-                if holds:
-                    skipped = len(inside.names)
-                    inside.start(name)
-                continue
+                apart.append((len(inside.names), len(reasons)))
+                reasons.append(reason)
         if holds:
             inside.start(name)
-        if name in BLOCKS:
-            flush()
-            if name in depth:
-                seen.add(name)
-                depth[name] = max(0, depth[name] + (-1 if closing else 1))
-        elif name in ("br", "td", "th"):
+        if name in ("br", "td", "th"):
             part.append(" ")
-    if skipped < 0:
-        part.append(html.unescape(page[at:]))
+    part.append(html.unescape(page[at:]))
     flush()
-    named = next((n for n in ("article", "main") if n in seen), "")
-    return found[named], bool(named)
+    return blocks, reasons
+
+
+def own_blocks(blocks: list[Block], reasons: list[str]) -> list[bool]:
+    """Whether each block lies outside the elements set apart.
+
+    If no marked article is left, an element that holds one, or most of the text,
+    was no aside after all; what it sets apart inside still is.
+    """
+    dropped = set(range(len(reasons)))
+    while True:
+        kept = [dropped.isdisjoint(b.apart) for b in blocks]
+        if any(k and b.marks for k, b in zip(kept, blocks)):
+            return kept
+        held: Counter[int] = Counter()
+        marked = set()
+        for block in blocks:
+            around = dropped.intersection(block.apart)
+            if len(around) == 1 and reasons[own := around.pop()] not in NEVER:
+                held[own] += len(block.text)
+                if block.marks:
+                    marked.add(own)
+        total = sum(held.values()) + sum(len(b.text) for k, b in zip(kept, blocks) if k)
+        best = max(held, key=lambda n: (n in marked, held[n]), default=None)
+        if best is None or best not in marked and 2 * held[best] <= total:
+            return kept
+        dropped.remove(best)
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:
@@ -161,43 +204,112 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: Pages compared with each one, on either side.
+REACH = 2
+#: Consecutive pages of a host that one task compares at a time.
+RUN = 256
+#: A page of which a neighbour leaves less than this share of its text unshared is that neighbour's copy.
+COPY = 0.1
+
+
+def shared_by_site(pages: list[tuple[list[int], list[int]]], own: int) -> list[int]:
+    """Positions of the lines that a page shares with at least half of its neighbours that aren't copies of it.
+
+    `pages` are neighbours in order: hashes of their lines, and the lengths of those
+    that may be text of the page, 0 for others. With one neighbour, that one decides.
+    """
+    lines, sizes = pages[own]
+    votes: Counter[int] = Counter()
+    voters = 0
+    for k in range(max(0, own - REACH), min(len(pages), own + REACH + 1)):
+        shared = shared_lines(lines, pages[k][0]) if k != own else set()
+        left = sum(size for i, size in enumerate(sizes) if i not in shared)
+        if k != own and left > COPY * sum(sizes):
+            voters += 1
+            votes.update(shared)
+    return sorted(line for line, n in votes.items() if 2 * n >= voters)
+
+
+def chosen_lines(lines: list[str], marks: list[int], shared: set[int]) -> list[str]:
+    """The page's own lines: those of its article or main element, or else those that the site doesn't share."""
+    def text(mark: int) -> tuple[int, int]:
+        sizes = [(len(line), k not in shared) for k, line in enumerate(lines) if marks[k] & mark]
+        return sum(n for n, new in sizes if new), sum(n for n, _ in sizes)
+    article, main = text(ARTICLE), text(MAIN)
+    if article[1] and 2 * article[0] >= main[0]:
+        return [line for line, mark in zip(lines, marks) if mark & ARTICLE]
+    if main[1]:
+        return [line for line, mark in zip(lines, marks) if mark & MAIN]
+    return [line for k, line in enumerate(lines) if k not in shared]
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's lines as hashes, and the lengths of those outside elements set apart."""
+    for batch in batches:
+        lines, sizes = [], []
+        for page in batch.column("html"):
+            blocks, reasons = page_blocks(page.as_py())
+            lines.append([int.from_bytes(hashlib.blake2b(b.text.encode(), digest_size=8).digest(), "little", signed=True)
+                          for b in blocks])
+            sizes.append([len(b.text) * k for b, k in zip(blocks, own_blocks(blocks, reasons))])
+        yield pa.record_batch([*batch.columns[:3], pa.array(lines, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32()))],
+                              names=["page_id", "host", "path", "lines", "sizes"])
+
+
+def _compared(key: tuple, pages: pa.Table) -> pa.Table:
+    """The shared lines of each page in a run of a host's pages, which comes with REACH more on either side."""
+    pages = pages.sort_by("rank")
+    rows = list(zip(pages.column("lines").to_pylist(), pages.column("sizes").to_pylist()))
+    ids, shared, site = [], [], []
+    for k, (page, rank) in enumerate(zip(pages.column("page_id").to_pylist(), pages.column("rank").to_pylist())):
+        if (rank - 1) // RUN == key[1].as_py():
+            found = set(shared_by_site(rows, k))
+            kept = [i in found for i, size in enumerate(rows[k][1]) if size]
+            ids.append(page)
+            shared.append([i for i, own in enumerate(kept) if own])
+            site.append(len(found))
+    return pa.table({"page_id": pa.array(ids, pa.int64()), "shared": pa.array(shared, pa.list_(pa.int32())),
+                     "n_shared": pa.array(site, pa.int64())})
+
+
+def _own_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [page_blocks(p.as_py()) for p in batch.column("html")]
-        yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"),
-                               "lines": pa.array([r[0] for r in rows], pa.list_(pa.string())),
-                               "marked": pa.array([r[1] for r in rows], pa.bool_())})
+        lines, marks = [], []
+        for page in batch.column("html"):
+            blocks, reasons = page_blocks(page.as_py())
+            own = [b for b, k in zip(blocks, own_blocks(blocks, reasons)) if k]
+            lines.append([b.text for b in own])
+            marks.append([b.marks for b in own])
+        yield pa.record_batch([*batch.columns[:2], pa.array(lines, pa.list_(pa.string())), pa.array(marks, pa.list_(pa.int8()))],
+                              names=["page_id", "url", "lines", "marks"])
 
 
-def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept = []
-        for row in batch.to_pylist():
-            near = [(len(os.path.commonprefix([row["path"], row[f"{side}_path"]])), row[f"{side}_lines"])
-                    for side in ("prev", "next") if row[f"{side}_lines"] is not None]
-            shared = shared_lines(row["lines"], max(near, key=lambda n: n[0])[1]) if near else set()
-            kept.append([line for k, line in enumerate(row["lines"]) if k not in shared])
-        yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"),
-                               "lines": pa.array(kept, pa.list_(pa.string()))})
+        texts = ["\n\n".join(chosen_lines(row["lines"], row["marks"], set(row["shared"])))
+                 for row in batch.select(["lines", "marks", "shared"]).to_pylist()]
+        yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string()),
+                               "n_chars": pa.array([len(t) for t in texts], pa.int64()), "n_shared": batch.column("n_shared")})
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """page_id, url, text and n_chars of each page.
+    """page_id, url, text and n_chars of each page, and n_shared: its lines that the site's neighbouring pages share.
 
     Character references are decoded, white space inside a block becomes one space,
     and blocks are joined in page order by an empty line. A page without text, or
-    with NULL html, has an empty one. A page alone on its host keeps all its lines.
+    with NULL html, has an empty one. A page alone on its host shares no lines.
     Pages with a NULL url count as one host. `page_id` must be unique and not NULL.
     """
     ship_package(pages.sparkSession)
-    read = saved(pages.select("page_id", "url", "html").mapInArrow(
-        _blocks, "page_id long, url string, lines array<string>, marked boolean"), "blocks")
     place = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
-    bare = read.where("not marked").select(
-        "page_id", "url", "lines", F.lower(F.regexp_extract(place, r"^[^/?#]*", 0)).alias("host"),
-        F.regexp_extract(place, r"^[^/?#]*(.*)$", 1).alias("path"))
-    compared = neighbours(bare, "host", ["path", "page_id"], ["path", "lines"]).mapInArrow(
-        _differences, "page_id long, url string, lines array<string>")
-    text = F.array_join("lines", "\n\n")
-    return read.where("marked").select("page_id", "url", "lines").union(compared).select(
-        "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    outlines = saved(pages.select(
+        "page_id", F.lower(F.regexp_extract(place, r"^[^/?#]*", 0)).alias("host"),
+        F.regexp_extract(place, r"^[^/?#]*(.*)$", 1).alias("path"), "html").mapInArrow(
+        _outlines, "page_id long, host string, path string, lines array<long>, sizes array<int>"), "outlines")
+    near = [F.floor((F.col("rank") - 1 + d) / RUN) for d in (-REACH, 0, REACH)]
+    runs = running_totals(outlines, "host", ["path", "page_id"], []).withColumn("run", F.explode(F.array_distinct(F.array(*near))))
+    shared = runs.select("host", "run", "rank", "page_id", "lines", "sizes").groupBy("host", "run").applyInArrow(
+        _compared, "page_id long, shared array<int>, n_shared long")
+    read = pages.select("page_id", "url", "html").mapInArrow(
+        _own_lines, "page_id long, url string, lines array<string>, marks array<tinyint>")
+    return read.join(shared, "page_id").mapInArrow(_chosen, "page_id long, url string, text string, n_chars long, n_shared long")
