@@ -207,7 +207,7 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
 #: Pages compared with each one, on either side.
 REACH = 2
 #: Consecutive pages of a host that one task compares at a time.
-RUN = 256
+RUN = 64
 #: A page of which a neighbour leaves less than this share of its text unshared is that neighbour's copy.
 COPY = 0.1
 
