@@ -10,6 +10,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,11 +83,39 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     Later stages start from the files, so a lost executor costs no recomputation,
     and columns that a later stage does not use are not read.
     """
-    path = f"{work_dir(df.sparkSession, name)}/{name}.parquet"
+    folder = work_dir(df.sparkSession, name)
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(folder)
+    path = f"{folder}/{name}.parquet"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary tables", default=None)
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Delete a folder that `work_dir` named, in whatever file system it lives."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what `saved` writes inside this block once the block ends.
+
+    Write the result inside it: a DataFrame that is read later would miss its tables.
+    """
+    paths: list[str] = []
+    token = _temporary.set(paths)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in paths:
+            remove_table(spark, path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` reliably so later stages and retries do not recompute it."""
     checkpoint_dir(df.sparkSession)
