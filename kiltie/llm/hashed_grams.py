@@ -29,11 +29,16 @@ def grams(column: pa.Array) -> Iterator[tuple[range, np.ndarray, np.ndarray]]:
                np.concatenate([(hashes >> shift).astype(np.int64), pairs[inside], endings]))
 
 
-def summed(rows: DataFrame, tasks: int = 8) -> np.ndarray | None:
+#: Arrays that one task, and in the end the driver, adds up at most.
+FAN_IN = 16
+
+
+def summed(rows: DataFrame) -> np.ndarray | None:
     """The sum of all arrays of doubles in the binary column `values`, or None without rows.
 
-    Each of a few tasks adds its share as it arrives, so memory stays at one
-    array a task, however many rows there are.
+    Arrays are added in levels. Each task of a level takes the sums of a fixed
+    number of tasks of the one before, however many there are in all, and adds them
+    as they arrive, so it holds two arrays at a time.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -43,8 +48,13 @@ def summed(rows: DataFrame, tasks: int = 8) -> np.ndarray | None:
                 total = own.copy() if total is None else total + own
         if total is not None:
             yield pa.record_batch({"values": pa.array([total.tobytes()], pa.binary())})
-    parts = [np.frombuffer(r[0]) for r in rows.select("values").repartition(tasks).mapInArrow(
-        add, "values binary").collect()]
+    tasks = rows.rdd.getNumPartitions()
+    rows = rows.select("values").mapInArrow(add, "values binary")
+    while tasks > FAN_IN:
+        tasks = -(-tasks // FAN_IN)
+        rows = rows.withColumn("from", F.spark_partition_id()).repartitionById(
+            tasks, F.col("from") % tasks).select("values").mapInArrow(add, "values binary")
+    parts = [np.frombuffer(r[0]) for r in rows.collect()]
     return np.sum(parts, axis=0) if parts else None
 
 
