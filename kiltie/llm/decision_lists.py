@@ -7,9 +7,12 @@ decides. Rules are learned by sequential covering: one is grown threshold by
 threshold while its precision gains, pruned on rows it was not grown on, and the
 rows it covers are set aside before the next.
 
-The learner never sees documents, only how many good and bad ones fall into each
-combination of statistic ranges. That table has a fixed largest size, however
-many labelled rows there are, and the finished list is one Spark expression.
+The learner never sees documents. At each step Spark counts, among the rows that
+the rule still covers, how many good and bad ones fall between the thresholds of
+each statistic. Those counts have a fixed largest size, however many labelled rows
+there are. Thresholds lie close together in the tails, among values above zero
+and among bad rows, where a few documents stand out. The finished list is one
+Spark expression.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from pyspark.sql import functions as F
 from kiltie.session import saved
 
 SPACES = " \t\n\x0b\x0c\r"
-RANGES = 8
+#: Where thresholds lie: at these shares of all rows, of those above zero and of bad ones.
+SHARES = (0.001, 0.01, 0.05, 0.125, 0.25, 0.375, 0.5, 0.625, 0.75, 0.875, 0.95, 0.99, 0.999)
 
 
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -99,8 +103,52 @@ def as_expression(rules: list[list[Test]], values: dict[str, Column]) -> Column:
     return chain.otherwise(0)
 
 
-def _precision(bad: np.ndarray, good: np.ndarray, held: np.ndarray) -> float:
-    return (bad[held].sum() + 1) / (bad[held].sum() + good[held].sum() + 2)
+def _precision(bad: float, good: float) -> float:
+    return (bad + 1) / (bad + good + 2)
+
+
+def _thresholds(labelled: DataFrame, names: list[str]) -> list[list[float]]:
+    found = labelled.agg(*[F.percentile_approx(value, list(SHARES), 10_000) for n in names for value in (
+        F.col(n), F.when(F.col(n) > 0, F.col(n)), F.when(F.col("bad"), F.col(n)))]).first()
+    return [sorted({cut for own in found[3 * k:3 * k + 3] for cut in own or []}) for k in range(len(names))]
+
+
+class Learner:
+    """Labelled rows with the range that each statistic falls in, and counts over them."""
+
+    def __init__(self, labelled: DataFrame, names: list[str]):
+        self.names, self.cuts = names, _thresholds(labelled, names)
+        below = lambda name: lambda cut: F.col(name) > cut
+        ranges = [F.size(F.filter(F.lit([float(c) for c in cuts]), below(n))) if cuts else F.lit(0)
+                  for n, cuts in zip(names, self.cuts)]
+        self.rows = saved(labelled.select(
+            "bad", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("aside"), *names, F.array(*ranges).alias("ranges")), "labelled")
+
+    def covered(self, rules: list[list[Test]]) -> list[tuple[int, int, int, int]]:
+        """Bad and good rows that each rule covers: to grow on, and set aside."""
+        inside = [reduce(lambda a, b: a & b, [t.column({n: F.col(n) for n in self.names}) for t in rule], F.lit(True)) for rule in rules]
+        counts = self.rows.agg(*[F.count_if(held & (F.col("aside") == aside) & (F.col("bad") == bad))
+                                 for held in inside for aside in (False, True) for bad in (True, False)]).first()
+        return [tuple(counts[4 * k:4 * k + 4]) for k in range(len(rules))]
+
+    def best_test(self, rule: list[Test]) -> Test | None:
+        """The threshold that gains most precision on the rows that `rule` covers, by one count over all of them."""
+        held = reduce(lambda a, b: a & b, [t.column({n: F.col(n) for n in self.names}) for t in rule], ~F.col("aside"))
+        counts = self.rows.where(held).select("bad", F.posexplode("ranges").alias("statistic", "range")).groupBy(
+            "statistic", "range").agg(F.count_if("bad"), F.count_if(~F.col("bad"))).collect()
+        table = [np.zeros((len(cuts) + 1, 2)) for cuts in self.cuts]
+        for statistic, place, *own in counts:
+            table[statistic][place] = own
+        best, gain = None, 1e-9
+        for name, cuts, found in zip(self.names, self.cuts, table):
+            bad, good = found.sum(axis=0)
+            now = np.log(_precision(bad, good))
+            for k, (below_bad, below_good) in enumerate(np.cumsum(found, axis=0)[:-1]):
+                for above, own in ((True, (bad - below_bad, good - below_good)), (False, (below_bad, below_good))):
+                    more = own[0] * (np.log(_precision(*own)) - now)
+                    if more > gain:
+                        best, gain = Test(name, above, float(cuts[k])), more
+        return best
 
 
 def learn_rules(labelled: DataFrame, values: dict[str, Column], precision: float = 0.95,
@@ -108,51 +156,32 @@ def learn_rules(labelled: DataFrame, values: dict[str, Column], precision: float
     """Ordered rules that cover rows with `bad` true and few others.
 
     `labelled` has doc_id, a boolean column bad and what `values` is made of; rows
-    with NULL labels are ignored. A rule must keep `precision` on the rows set
-    aside for pruning and cover the share `least` of all bad rows. Without rows
-    of both kinds there are no rules.
+    with NULL labels are ignored. A rule must keep `precision` on all rows it covers,
+    give or take two, and cover the share `least` of all bad rows. Without rows of
+    both kinds there are no rules.
     """
     names = list(values)
-    labelled = labelled.where("bad is not null").select("doc_id", "bad", *[c.alias(n) for n, c in values.items()])
-    cuts = labelled.agg(*[F.percentile_approx(n, [k / RANGES for k in range(1, RANGES)], 1000) for n in names]).first()
-    limits = [sorted(set(c or [])) for c in cuts]
-    bins = [reduce(lambda a, b: a + b, [(F.col(n) > cut).cast("int") for cut in own], F.lit(0)).alias(n)
-            for n, own in zip(names, limits)]
-    cells = labelled.select(*bins, "bad", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("prune")).groupBy(
-        *names).agg(*[F.count_if((F.col("bad") == b) & (F.col("prune") == p)) for p in (False, True)
-                      for b in (True, False)]).collect()
-    if not cells:
-        return []
-    table = np.array(cells, dtype=np.int64)
-    where, (bad, good, bad_aside, good_aside) = table[:, :len(names)], table[:, len(names):].T
-    tests = {Test(n, above, float(cut)): (where[:, k] > j) == above
-             for k, n in enumerate(names) for j, cut in enumerate(limits[k]) for above in (True, False)}
-    left, rules, total = np.ones(len(table), dtype=bool), [], (bad + bad_aside).sum()
-    while len(rules) < most:
-        rule, held = [], left
-        while True:
-            now = _precision(bad, good, held)
-            gain = {t: bad[held & h].sum() * (np.log(_precision(bad, good, held & h)) - np.log(now))
-                    for t, h in tests.items()}
-            best = max(gain, key=gain.get, default=None)
-            if best is None or gain[best] <= 1e-9 or len(rule) == len(names):
-                break
-            rule, held = [*rule, best], held & tests[best]
-        inside = lambda r: reduce(np.logical_and, [tests[t] for t in r], left)
+    learner = Learner(labelled.where("bad is not null").select("doc_id", "bad", *[c.alias(n) for n, c in values.items()]), names)
+    grown, good, aside, good_aside = learner.covered([[]])[0]
+    total, rules = grown + aside, []
+    while total and good + good_aside and len(rules) < most:
+        rule: list[Test] = []
+        while len(rule) < len(names) and (test := learner.best_test(rule)):
+            rule.append(test)
         while len(rule) > 1:
-            shorter = max(([t for t in rule if t != gone] for gone in rule),
-                          key=lambda r: _precision(bad_aside, good_aside, inside(r)))
-            if _precision(bad_aside, good_aside, inside(shorter)) < _precision(bad_aside, good_aside, inside(rule)):
+            shorter = [[t for t in rule if t is not gone] for gone in rule]
+            own, *others = [_precision(*c[2:]) for c in learner.covered([rule, *shorter])]
+            if max(others) < own:
                 break
-            rule = shorter
+            rule = shorter[others.index(max(others))]
         if not rule:
-            return rules
-        held = inside(rule)
-        covered = (bad + bad_aside)[held].sum()
-        if covered < max(3, least * total) or _precision(bad + bad_aside, good + good_aside, held) < precision - 2 / covered:
-            return rules
+            break
+        counts = learner.covered([rule])[0]
+        bad, clean = counts[0] + counts[2], counts[1] + counts[3]
+        if bad < max(3, least * total) or _precision(bad, clean) < precision - 2 / bad:
+            break
         rules.append(rule)
-        left = left & ~held
+        learner.rows = learner.rows.where(as_expression([rule], {n: F.col(n) for n in names}) == 0)
     return rules
 
 

@@ -104,9 +104,13 @@ def _remove(window: int):
 
 
 def _in_several(rows: DataFrame, key: str) -> DataFrame:
-    """Keys found in more than one document, with the smallest document id of each."""
+    """Keys found in more than one document, with the smallest document id of each.
+
+    Stored, so that a join with them starts from plain rows: Spark can then split
+    the rows of a key that a large part of all documents share.
+    """
     found = rows.groupBy(key).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    return found.where("first_doc < last_doc").select(key, "first_doc")
+    return saved(found.where("first_doc < last_doc").select(key, "first_doc"), "repeated")
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
