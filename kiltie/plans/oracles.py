@@ -14,9 +14,7 @@ from kiltie.sources import responses as S
 ORACLE_SQL = {
     "query_yield": P.QUERY_YIELD_SQL,
     "media_coverage": P.MEDIA_COVERAGE_SQL,
-    "media_frequencies": P.MEDIA_FREQUENCIES_SQL,
     "direct_link_counts": P.DIRECT_LINK_COUNTS_SQL,
-    "media_by_type": P.MEDIA_BY_TYPE_SQL,
     "album_size_frequencies": P.ALBUM_SIZE_FREQUENCIES_SQL,
     "orphan_image_count": P.ORPHAN_IMAGE_COUNT_SQL,
     "popularity_ranges": P.POPULARITY_RANGES_SQL,
@@ -27,8 +25,6 @@ ORACLE_SQL = {
     "album_description_coverage": P.ALBUM_DESCRIPTION_COVERAGE_SQL,
     "distinct_album_descriptions": P.DISTINCT_ALBUM_DESCRIPTIONS_SQL,
     "mimetype_counts": P.MIMETYPE_COUNTS_SQL,
-    "submission_domain_checks": P.SUBMISSION_DOMAIN_CHECKS_SQL,
-    "album_domain_checks": P.ALBUM_DOMAIN_CHECKS_SQL,
     "top_authors": P.TOP_AUTHORS_SQL,
     "unexpected_mimetypes": P.UNEXPECTED_MIMETYPES_SQL,
     "irregular_links": P.IRREGULAR_LINKS_SQL,
