@@ -59,8 +59,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    rows, row = _numbered(docs)
+    """Documents that hold no benchmark item.
+
+    Only the text decides, so rows are told apart by a hash of it and need no number.
+    """
+    row = _free("_row", docs.columns)
+    rows = docs.withColumn(row, F.xxhash64("text"))
     return without_leaks(rows, _table(spark, sf_dir, "benchmark"), row).select(*docs.columns)
 
 
