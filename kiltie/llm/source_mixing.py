@@ -3,31 +3,36 @@
 No document belongs wholly to one domain. A softmax classifier, fitted on the
 table of labels, gives each document a posterior over domains, and its tokens
 count towards every domain by that posterior. Rates say how often each document
-is used. They are nonnegative and minimise the squared misses of the expected
-domain token totals plus a small weight times the squared distance of the rates
-from 1. So a target that the documents can't meet is approached, but never by
-repeating a few of them many times.
-
-The best rates follow from one number per domain, found by Newton steps that need
-only totals over all documents. So the documents stay where they are, and a
-document's rate is an expression of its posterior.
+is used. They are nonnegative least squares: they minimise the squared misses of
+the expected domain token totals, each against the domain's own size, plus a small
+weight times the squared distance of the rates from 1. So a target that the
+documents can't meet is approached, but never by repeating a few of them without end.
+
+The rates are found by projected gradient steps. A step moves every document's rate
+against the misses, by its posterior, and cuts it off at zero. All it needs to know
+of other documents is the domain totals, so only those leave the tasks, and the
+steps taken so far give back any document's rate from its posterior.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kiltie.llm.hashed_grams import BITS, BUCKETS, grams, labelled_sample
 from kiltie.session import saved, ship_package
 
 DOMAINS = ("clean", "low_quality", "toxic")
 TARGETS = {"clean": 0.97, "low_quality": 0.02, "toxic": 0.01}
+#: Weight of even rates against met targets.
+EVEN = 1e-4
+#: Added to each domain's share when misses are weighed, so that a nearly empty domain doesn't outweigh all others.
+SMALL = 0.01
 
 
 def _present(column: pa.Array) -> Iterator[tuple[range, np.ndarray, np.ndarray, np.ndarray]]:
@@ -52,22 +57,25 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return scores / scores.sum(axis=1, keepdims=True)
 
 
-def _telling(texts: list[np.ndarray], domains: np.ndarray, deviation: float = 4.5) -> np.ndarray:
-    """Whether each bucket is in far more texts of some domain than chance would put there."""
-    found = np.stack([np.bincount(np.concatenate([texts[i] for i in np.flatnonzero(domains == k)] or [[]]).astype(int),
-                                  minlength=BUCKETS) for k in range(len(DOMAINS))], axis=1)
-    chance = found.sum(axis=1, keepdims=True) * np.bincount(domains, minlength=len(DOMAINS)) / len(domains)
+def _telling(found: np.ndarray, texts: np.ndarray, deviation: float = 4.5) -> np.ndarray:
+    """Whether each bucket is in far more texts of some domain than chance would put there.
+
+    `found` counts the texts of each domain that hold a bucket, `texts` all of its texts.
+    """
+    chance = found.sum(axis=1, keepdims=True) * texts / texts.sum()
     return ((found - chance) / np.sqrt(chance + 0.5)).max(axis=1) > deviation
 
 
-def fit_classifier(texts: list[np.ndarray], domains: np.ndarray, epochs: int = 20, batch: int = 128) -> np.ndarray:
-    """Softmax weights per bucket and domain; the last row is the bias. Adagrad over small batches.
+def _only(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [x[wanted[x]] for x in (np.asarray(b.values) for b in batch.column("buckets"))]
+            yield pa.record_batch({"domain": batch.column("domain"), "buckets": pa.array(own, pa.list_(pa.int32()))})
+    return pick
 
-    Only buckets that tell domains apart get weights, so the many others of a long
-    text add no noise.
-    """
-    telling = _telling(texts, domains)
-    texts = [own[telling[own]] for own in texts]
+
+def fit_classifier(texts: list[np.ndarray], domains: np.ndarray, epochs: int = 20, batch: int = 128) -> np.ndarray:
+    """Softmax weights per bucket and domain; the last row is the bias. Adagrad over small batches."""
     weights = np.zeros((BUCKETS + 1, len(DOMAINS)))
     squares = np.full_like(weights, 1e-2)
     order, rng = np.arange(len(texts)), np.random.default_rng(0)
@@ -90,88 +98,144 @@ def _scores(weights: np.ndarray, row: np.ndarray, bucket: np.ndarray, rows: int)
     return np.stack([np.bincount(row, weights[bucket, k], minlength=rows) for k in range(len(DOMAINS))], axis=1)
 
 
-def _posteriors(weights: np.ndarray, ids: Sequence[str]):
+def _posteriors(weights: np.ndarray, keep: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, tokens, text, bucket in _present(batch.column("text")):
                 share = _softmax(_scores(weights, text, bucket, len(rows)) + weights[-1])
-                yield pa.record_batch({n: batch.column(n)[rows.start:rows.stop] for n in ids} | {"n_tokens": pa.array(tokens)}
+                yield pa.record_batch({n: batch.column(n)[rows.start:rows.stop] for n in keep} | {"n_tokens": pa.array(tokens)}
                                       | {f"p_{d}": pa.array(share[:, k].copy()) for k, d in enumerate(DOMAINS)})
     return read
 
 
-def domain_posteriors(documents: DataFrame, labels: DataFrame, sample: int = 10_000,
-                      ids: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns `ids`, n_tokens and p_{domain} of each document.
+def _schema(rows: DataFrame, *added: str) -> T.StructType:
+    """The columns of `rows`, then n_tokens, p_{domain} and other doubles."""
+    doubles = [T.StructField(n, T.DoubleType()) for n in [*(f"p_{d}" for d in DOMAINS), *added]]
+    return T.StructType([*rows.schema.fields, T.StructField("n_tokens", T.LongType()), *doubles])
+
+
+def domain_weights(documents: DataFrame, labels: DataFrame, sample: int = 10_000) -> np.ndarray:
+    """Weights of the domain classifier, fitted on at most twice `sample` labelled rows.
 
-    The classifier is fitted on at most twice `sample` labelled rows. Without any,
-    every domain is equally likely.
+    Only buckets that tell domains apart get weights, so the many others of a long
+    text add no noise; nor do they leave the tasks. Without labelled rows, every
+    domain is equally likely.
     """
     ship_package(documents.sparkSession)
     domain = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).otherwise(0)
     known = saved(labelled_sample(labels, sample).select("doc_id", domain.alias("domain")), "labelled")
-    rows = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "domain").mapInArrow(
-        _features, "domain int, buckets array<int>").toArrow()
-    texts = [np.asarray(x.values) for x in rows.column("buckets")]
-    weights = fit_classifier(texts, rows.column("domain").to_numpy()) if texts else np.zeros((BUCKETS + 1, len(DOMAINS)))
-    return documents.select(*ids, "text").mapInArrow(
-        _posteriors(weights, ids), "".join(f"{n} long, " for n in ids) + "n_tokens long, " + ", ".join(f"p_{d} double" for d in DOMAINS))
+    rows = saved(documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "domain").mapInArrow(
+        _features, "domain int, buckets array<int>"), "labelled_grams")
+    texts = np.zeros(len(DOMAINS))
+    for k, n in rows.groupBy("domain").count().collect():
+        texts[k] = n
+    if not texts.any():
+        return np.zeros((BUCKETS + 1, len(DOMAINS)))
+    found = np.zeros((BUCKETS, len(DOMAINS)))
+    counts = rows.select(F.explode("buckets").alias("bucket"), "domain").groupBy("bucket").agg(
+        *[F.count_if(F.col("domain") == k).alias(d) for k, d in enumerate(DOMAINS)]).toArrow()
+    found[counts.column("bucket").to_numpy()] = np.stack([counts.column(d).to_numpy() for d in DOMAINS], axis=1)
+    rows = rows.mapInArrow(_only(_telling(found, texts)), rows.schema).toArrow()
+    return fit_classifier([np.asarray(x.values) for x in rows.column("buckets")], rows.column("domain").to_numpy())
+
+
+def domain_posteriors(documents: DataFrame, weights: np.ndarray, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns `keep`, n_tokens and p_{domain} of each document."""
+    return documents.select(*keep, "text").mapInArrow(_posteriors(weights, keep), _schema(documents.select(*keep)))
+
+
+def _rates(batch: pa.RecordBatch, steps: np.ndarray, even: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rates of a batch of posteriors after all `steps`, from 1 each, and where the next step starts.
+
+    It starts a little further along the last move, which needs far fewer steps.
+    """
+    share = np.stack([batch.column(f"p_{d}").to_numpy() for d in DOMAINS], axis=1)
+    further = (1 - np.sqrt(even)) / (1 + np.sqrt(even))
+    rates = start = np.ones(len(share))
+    for step in steps:
+        before, rates = rates, np.maximum(0, start - (share @ step + even * (start - 1)) / (1 + even))
+        start = rates + further * (rates - before)
+    return rates, start
 
 
-def _rate(push: np.ndarray) -> Column:
-    """The rate of a document if each domain pushes rates down by `push` times its posterior."""
-    return F.greatest(reduce(lambda a, b: a - b, [F.col(f"p_{d}") * F.lit(float(s)) for d, s in zip(DOMAINS, push)],
-                             F.lit(1.0)), F.lit(0.0))
+def _rated(steps: np.ndarray, even: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("rate", pa.array(_rates(batch, steps, even)[0]))
+    return add
 
 
-def fit_rates(posteriors: DataFrame, targets: dict[str, float] | None = None, most: int = 40,
-              within: float = 1e-3, even: float = 1e-4) -> Column:
-    """The rate of each row of `posteriors`, as an expression over its columns.
+def with_rates(posteriors: DataFrame, steps: np.ndarray, even: float = EVEN) -> DataFrame:
+    """`posteriors` with the column rate that `steps` of `fit_rates` lead to."""
+    return posteriors.mapInArrow(_rated(steps, even), T.StructType([*posteriors.schema.fields, T.StructField("rate", T.DoubleType())]))
+
+
+def _totals(posteriors: DataFrame, steps: np.ndarray, even: float) -> np.ndarray:
+    """Expected tokens of each domain after `steps`, and at the start of the next one."""
+    names = [f"{point}_{d}" for point in ("rate", "start") for d in DOMAINS]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch.column("n_tokens").to_numpy()
+            sums = [float((used * tokens) @ batch.column(f"p_{d}").to_numpy())
+                    for used in _rates(batch, steps, even) for d in DOMAINS]
+            yield pa.record_batch({n: [x] for n, x in zip(names, sums)})
+    rows = posteriors.mapInArrow(add, ", ".join(f"{n} double" for n in names))
+    return np.array([x or 0.0 for x in rows.agg(*[F.sum(n) for n in names]).first()]).reshape(2, -1)
+
+
+def fit_rates(posteriors: DataFrame, targets: dict[str, float] | None = None, most: int = 200,
+              within: float = 1e-4, even: float = EVEN) -> np.ndarray:
+    """Projected gradient steps, one row each, towards the rates that suit `targets` best.
 
     `targets` gives each domain's share of all tokens; shares are scaled to sum to
-    one. `even` weighs the mean squared distance of rates from 1 against the squared
-    misses. Steps end when the totals are within `within` of all tokens from the
-    best ones, or after `most`. A step that overshoots is halved.
+    one. Steps end when one moves no domain's total by more than `within` of all
+    tokens, or after `most`. A miss counts against the domain's own share, which
+    makes small domains converge as fast as large ones and a step of this length safe.
     """
     targets = targets or TARGETS
     wanted = np.array([max(0.0, targets.get(d, 0.0)) for d in DOMAINS])
-    n = len(DOMAINS)
-    total = posteriors.agg(F.sum("n_tokens")).first()[0]
+    steps = np.zeros((0, len(DOMAINS)))
+    have = _totals(posteriors, steps, even)
+    total = have[0].sum()
     if not total or not wanted.sum():
-        return F.lit(1.0)
-    wanted = wanted / wanted.sum()
-    tokens = [F.col("n_tokens") * F.col(f"p_{d}") for d in DOMAINS]
-    used = F.when(F.col("_rate") > 0, 1.0).otherwise(0.0)
-    push, step, least = np.zeros(n), np.zeros(n), np.inf
-    for _ in range(most):
-        sums = np.array(posteriors.withColumn("_rate", _rate(push + step)).agg(
-            F.sum(F.col("_rate") * F.col("_rate") * F.col("n_tokens")), *[F.sum(F.col("_rate") * t) for t in tokens],
-            *[F.sum(used * tokens[i] * F.col(f"p_{DOMAINS[j]}")) for i in range(n) for j in range(n)]).first(),
-            dtype=float) / total
-        tried = push + step
-        height = sums[0] / 2 + wanted @ tried + even * tried @ tried / 2
-        if height > least:
-            step = step / 2
-            continue
-        push, least = tried, height
-        slope = sums[1:n + 1] - wanted - even * push
-        if np.abs(slope).max() <= within:
+        return steps
+    wanted, have = wanted / wanted.sum(), have / total
+    size = have[0] + SMALL
+    while len(steps) < most:
+        steps = np.vstack([steps, (have[1] - wanted) / size])
+        before, have = have, _totals(posteriors, steps, even) / total
+        if np.abs(have - before).max() <= within:
             break
-        step = np.linalg.solve(sums[n + 1:].reshape(n, n) + even * np.eye(n), slope)
-    return _rate(push)
+    return steps
 
 
-def mix_sources(documents: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None,
-                ids: Sequence[str] = ("doc_id",)) -> DataFrame:
+def _with_copies(rated: DataFrame, key) -> DataFrame:
+    part = F.pmod(F.xxhash64(key, F.lit("copies")), F.lit(1 << 52)) / float(1 << 52)
+    return rated.withColumn("copies", F.floor(F.col("rate") + part))
+
+
+def mix_sources(documents: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
     """Posterior, rate and whole number of copies of each document.
 
-    Returns the columns `ids`, n_tokens, p_{domain}, rate and copies. `ids` are long
-    columns, doc_id first; more of them tell rows with a NULL or repeated doc_id
-    apart. `copies` rounds the rate up or down by a hash of the first id that is not
-    NULL, so that totals hold on average and a run can be repeated. Texts without words have no tokens; they keep the rate of their
+    Returns doc_id, n_tokens, p_{domain}, rate and copies. `copies` rounds the rate
+    up or down by a hash of doc_id, so that totals hold on average and a run can be
+    repeated. Texts without words have no tokens; they keep the rate of their
     posterior.
     """
-    posteriors = saved(domain_posteriors(documents, labels, ids=ids), "posteriors")
-    part = F.pmod(F.xxhash64(F.coalesce(*ids), F.lit("copies")), F.lit(1 << 52)) / float(1 << 52)
-    return posteriors.withColumn("rate", fit_rates(posteriors, targets)).withColumn(
-        "copies", F.floor(F.col("rate") + part))
+    posteriors = saved(domain_posteriors(documents, domain_weights(documents, labels)), "posteriors")
+    return _with_copies(with_rates(posteriors, fit_rates(posteriors, targets)), F.col("doc_id"))
+
+
+def mix_documents(documents: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
+    """What `mix_sources` returns of each row, doc_id aside, beside the whole row in the struct `document`.
+
+    Texts are read once to find the rates and once more to apply them, so they are
+    never shuffled or stored in between. Rows without a doc_id are told apart by their text.
+    """
+    weights = domain_weights(documents, labels)
+    steps = fit_rates(saved(domain_posteriors(documents, weights, keep=()), "posteriors"), targets)
+    rows = documents.select(F.struct("*").alias("document"), "text")
+    score, rate = _posteriors(weights, ("document",)), _rated(steps, EVEN)
+    rated = rows.mapInArrow(lambda batches: rate(score(batches)), _schema(rows.select("document"), "rate"))
+    return _with_copies(rated, F.coalesce("document.doc_id", F.xxhash64("document.text")))

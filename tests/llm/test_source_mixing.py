@@ -27,19 +27,48 @@ def test_held_out_labels_and_totals(spark):
     assert abs(copies - 1) < 0.03
 
 
-def test_rates_minimise_the_distance_to_the_targets(spark):
+def _rows(spark):
     rng = np.random.default_rng(2)
     shares = rng.dirichlet([0.3, 0.2, 0.1], 400)
     tokens = rng.integers(0, 900, 400)
-    df = spark.createDataFrame([(int(t), *map(float, p)) for t, p in zip(tokens, shares)],
-                               "n_tokens long, p_clean double, p_low_quality double, p_toxic double")
-    for targets in ({"clean": 1, "low_quality": 1, "toxic": 1}, {"clean": 0.9, "low_quality": 0.1}):
-        rate = np.array([r[0] for r in df.select(M.fit_rates(df, targets, within=1e-5)).collect()])
-        wanted = np.array([targets.get(d, 0) for d in M.DOMAINS], dtype=float)
-        miss = (rate * tokens) @ shares / tokens.sum() - wanted / wanted.sum()
+    return shares, tokens / tokens.sum(), spark.createDataFrame(
+        [(int(t), *map(float, p)) for t, p in zip(tokens, shares)],
+        "n_tokens long, p_clean double, p_low_quality double, p_toxic double").cache()
+
+
+TARGETS = ({"clean": 1, "low_quality": 1, "toxic": 1}, {"clean": 0.9, "low_quality": 0.1})
+
+
+def _shares(targets):
+    wanted = np.array([targets.get(d, 0) for d in M.DOMAINS], dtype=float)
+    return wanted / wanted.sum()
+
+
+def test_rates_meet_the_targets(spark):
+    shares, weight, df = _rows(spark)
+    for targets in TARGETS:
+        rate = np.array([r.rate for r in M.with_rates(df, M.fit_rates(df, targets, within=1e-5)).collect()])
+        miss = (rate * weight) @ shares - _shares(targets)
         assert rate.min() >= 0 and np.abs(miss).max() < 0.02
 
 
+def test_rates_equal_plain_least_squares(spark):
+    """Coordinate descent gives the same rates: each in turn is set to its best value, the others held."""
+    shares, weight, df = _rows(spark)
+    size, even = weight @ shares + M.SMALL, 0.1
+    for targets in TARGETS:
+        got = M.with_rates(df, M.fit_rates(df, targets, within=1e-8, even=even), even)
+        best, miss = np.ones(len(shares)), weight @ shares - _shares(targets)
+        for _ in range(200):
+            for i in np.flatnonzero(weight):
+                slope = shares[i] @ (miss / size) + even * (best[i] - 1)
+                new = max(0.0, best[i] - slope / (weight[i] * shares[i] @ (shares[i] / size) + even))
+                miss += weight[i] * (new - best[i]) * shares[i]
+                best[i] = new
+        assert np.abs(np.array([r.rate for r in got.collect()]) - best)[weight > 0].max() < 1e-4
+    assert best.min() == 0
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "a", 0), (3, "a", 0)], "doc_id long, text string, rate int")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
