@@ -19,7 +19,7 @@ from kiltie.llm.decontaminate import without_leaks
 from kiltie.llm.importance_sample import importance_sample
 from kiltie.llm.secret_scan import redact_secrets
 from kiltie.llm.simhash import near_duplicates
-from kiltie.llm.source_mixing import mix_sources
+from kiltie.llm.source_mixing import mix_documents
 from kiltie.session import remove_table, saved, temporary_tables, work_dir
 
 
@@ -76,15 +76,12 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix uses it, which may be never.
 
-    Adds what the mix knows of it (see mix_sources), and `copy`, which counts from
+    Adds what the mix knows of it (see mix_documents), and `copy`, which counts from
     1. A column whose name a document column has gets an underscore in front.
     """
-    rows, row = _numbered(docs)
-    rates = mix_sources(rows, _table(spark, sf_dir, "labels"), ids=("doc_id", row)).drop("doc_id")
-    names = {c: _free(c, rows.columns) for c in [*rates.columns, "copy"] if c != row}
-    mixed = rows.join(rates.withColumnsRenamed(names), row).where(F.col(names["copies"]) > 0)
-    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col(names["copies"])))
-    return mixed.withColumn(names["copy"], copies).drop(row)
+    mixed = mix_documents(docs, _table(spark, sf_dir, "labels")).where("copies > 0").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return mixed.select("document.*", *[F.col(c).alias(_free(c, docs.columns)) for c in mixed.columns if c != "document"])
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
