@@ -26,7 +26,8 @@ PRODUCT_API = "https://api.zappos.com/Product/"
 
 
 def _ok_bodies(responses: DataFrame, kind: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    return (exchanges(responses, kind).where(is_ok(F.col("status")))
+    """Parsed bodies of successful exchanges. Copies stay in: callers drop them once bodies are narrow rows."""
+    return (responses.where((F.col("kind") == kind) & is_ok(F.col("status")))
             .select("run_id", "seq", "url", "params", J.parse(F.col("body")).alias("_v"), *carry))
 
 
@@ -49,7 +50,7 @@ def conform_records(responses: DataFrame) -> DataFrame:
     return _ok_bodies(responses, "image_meta").select(
         "run_id", "seq", *_image_fields(v, "$.data"),
         J.text(v, "$.data.type").alias("mimetype"), J.text(v, "$.data.link").alias("url"),
-        J.whole_number(v, "$.data.views").alias("views"))
+        J.whole_number(v, "$.data.views").alias("views")).dropDuplicates(["run_id", "seq"])
 
 
 def listing_submissions(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -82,7 +83,7 @@ def listing_submissions(responses: DataFrame, carry: tuple[str, ...] = ()) -> Da
         J.integer(c, "$.data.ups").alias("ups"),
         J.integer(c, "$.data.score").alias("score"),
         "search_query",
-        J.text(c, "$.data.url").alias("url"), *carry)
+        J.text(c, "$.data.url").alias("url"), *carry).dropDuplicates(["run_id", "seq", "position"])
 
 
 def search_results(responses: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def search_results(responses: DataFrame) -> DataFrame:
         J.digit_integer(r, "$.productId").alias("product_id"),
         J.text(r, "$.productName").alias("product_name"),
         J.text(r, "$.categoryFacet").alias("category"),
-        "search_query")
+        "search_query").dropDuplicates(["run_id", "seq", "position"])
 
 
 def outcome_labels(responses: DataFrame, kinds: tuple[str, ...] = ()) -> DataFrame:

@@ -140,13 +140,13 @@ def listing_pages(responses: DataFrame) -> DataFrame:
     so the plan is a partial aggregate plus a join of one row per run. Bodies are
     parsed once into five narrow columns, materialised, and both sides read those.
     """
-    pages = exchanges(responses, "listing").select(
+    pages = responses.where(F.col("kind") == "listing").select(
         "run_id", "seq", "status", "body", J.parse(F.col("body")).alias("_v"))
     pages = cut_lineage(pages.select(
         "run_id", "seq",
         (is_ok(F.col("status")) & J.is_object(F.col("body"))).alias("_good"),
         F.try_variant_get("_v", "$.data.after", "string").alias("after"),
-        J.count(F.col("_v"), "$.data.children").alias("n_children")))
+        J.count(F.col("_v"), "$.data.children").alias("n_children")).dropDuplicates(["run_id", "seq"]))
     stops = pages.groupBy("run_id").agg(
         F.min(F.when(~F.col("_good"), F.col("seq"))).alias("_first_bad"),
         F.min(F.when(F.col("_good") & F.col("after").isNull(), F.col("seq"))).alias("_last"))
@@ -168,13 +168,12 @@ def search_pages(responses: DataFrame) -> DataFrame:
     outcomes = response_outcomes(responses, ("search",))
     fatal_runs = outcomes.where(F.col("outcome") == "fatal").select("run_id").distinct()
     usable = outcomes.where(F.col("outcome") != "retried").select("run_id", "seq")
-    pages = (exchanges(responses, "search").join(usable, ["run_id", "seq"])
-             .join(fatal_runs, "run_id", "left_anti")
-             .select("run_id", "seq", J.parse(F.col("body")).alias("_v")))
-    pages = cut_lineage(pages.select(
+    counts = responses.where(F.col("kind") == "search").select(
+        "run_id", "seq", J.parse(F.col("body")).alias("_v")).select(
         "run_id", "seq",
         J.count(F.col("_v"), "$.results").alias("n_results"),
-        J.whole_number(F.col("_v"), "$.totalResultCount").alias("_total")))
+        J.whole_number(F.col("_v"), "$.totalResultCount").alias("_total")).dropDuplicates(["run_id", "seq"])
+    pages = cut_lineage(counts.join(usable, ["run_id", "seq"]).join(fatal_runs, "run_id", "left_anti"))
     totals = pages.groupBy("run_id").agg(F.min_by("_total", "seq").alias("total"))
     ranked = running_totals(pages, "run_id", ["seq"], ["n_results"]).join(totals, "run_id")
     kept = ranked.where((F.col("rank") == 1)
