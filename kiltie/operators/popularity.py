@@ -15,8 +15,8 @@ def current_popularity(submissions: DataFrame, responses: DataFrame) -> DataFram
 
     The latest listing is the one fetched last, wherever it landed in the log; a
     count it lacks keeps the stored value. A post no listing shows keeps all its
-    stored counts, with `n_sightings` 0 and `last_seen` NULL. Sightings shrink to
-    one narrow row per post before they cross a shuffle.
+    stored counts, with `n_sightings` 0 and `last_seen` NULL. Sightings cross the
+    shuffles as narrow rows, without bodies.
     """
     when = ["fetched_at", "run_id", "seq", "position"]
     seen = listing_submissions(responses, carry=("fetched_at",)).where(F.col("id").isNotNull())
