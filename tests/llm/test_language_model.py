@@ -84,6 +84,33 @@ def test_words_after_a_context_are_a_distribution(spark):
                 assert share[w] == pytest.approx((n[context, w] - L.DISCOUNT) / count)
 
 
+def test_every_context_counts(spark):
+    """After any two words, and at the start of a text, words that followed there are likelier than others."""
+    word = lambda kind, i: f"{kind}{i % 40}on"
+    rows = [(n * 40 + i, f"{word('a', i)} {word('b', i)} {word('c', i)}") for n in range(5) for i in range(40)]
+    for i in range(40):
+        rows += [(1000 + i, f"{word('a', i)} {word('b', i)} {word('c', i)}"), (2000 + i, f"{word('a', i)} {word('b', i)} {word('c', i + 1)}"),
+                 (3000 + i, f"{word('a', i)} {word('b', i)}"), (4000 + i, f"{word('a', i)} {word('b', i + 1)}")]
+    score = {r.doc_id: r.score for r in L.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 1000).collect()}
+    for i in range(40):
+        assert score[1000 + i] > score[2000 + i] + 1
+        assert score[3000 + i] > score[4000 + i] + 1
+
+
+def test_groups_and_joins_agree(spark, monkeypatch):
+    """Scores do not depend on how contexts are grouped, nor on which are left to joins."""
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(f"w{k}" for k in (rng.random(rng.integers(0, 60)) ** 3 * 60).astype(int))) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3, "doc_id")
+    scores = lambda: {r.doc_id: r.score for r in L.score_texts(df, L.every_tenth()).collect()}
+    expected = scores()
+    for name, value in {"GROUP": 1000, "PACK": 500, "HEAVY": 100, "FREQUENT": 10}.items():
+        monkeypatch.setattr(L, name, value)
+    assert len(L._heavy(df.withColumn("learn", F.lit(True)), 10_000)) > 1
+    assert scores() == pytest.approx(expected, rel=1e-5)
+
+
 def test_sums_of_many_arrays(spark):
     from kiltie.llm.hashed_grams import summed
     rows = spark.range(0, 700, 1, 300).select("id").mapInArrow(lambda batches: (pa.record_batch({"values": pa.array(
@@ -95,4 +122,4 @@ def test_held_out_gain(spark):
     df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
     mean = lambda c: F.sum(c) / F.sum("n_tokens")
     score, base = L.score_texts(df, L.every_tenth()).where("held_out").agg(mean("score"), mean("base_score")).first()
-    assert score > base + 0.42 and score > -3.84
+    assert score > base + 0.7 and score > -3.54
